@@ -166,23 +166,21 @@ class SparkMLModel(Model):
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         staged = assemble(encoded, self.header, self._prep())
+        # The models write their default output columns ("probability", "rawPrediction",
+        # "prediction"); one-vs-rest reads its members' columns by those names.
         m = self.ml_model.copy()
-        out_cols = _output_cols()
-        for p, v in out_cols.items():
-            if m.hasParam(p):
-                m.set(m.getParam(p), v)
         m.set(m.getParam("featuresCol"), FEATURES)
         scored = m.transform(staged)
         mode = self.extra.get("output", "probability")
         if mode == "probability":
-            value = vector_to_array(F.col("__prob"))
+            value = vector_to_array(F.col("probability"))
         elif mode == "raw_softmax":
-            value = softmax(vector_to_array(F.col("__raw")))
+            value = softmax(vector_to_array(F.col("rawPrediction")))
         elif mode == "raw_normalised":
-            value = normalise(F.transform(vector_to_array(F.col("__raw")), lambda s: F.greatest(s, F.lit(0.0))))
+            value = normalise(F.transform(vector_to_array(F.col("rawPrediction")), lambda s: F.greatest(s, F.lit(0.0))))
         else:
-            value = F.col("__pred").cast("double")
-        drop = [c for c in ("__prob", "__raw", "__pred", FEATURES) if c in scored.columns]
+            value = F.col("prediction").cast("double")
+        drop = [c for c in ("probability", "rawPrediction", "prediction", FEATURES) if c in scored.columns]
         return scored.withColumn(P, value).drop(*drop)
 
     def describe(self) -> str:
@@ -207,10 +205,6 @@ class SparkMLModel(Model):
         return head
 
 
-def _output_cols() -> dict[str, str]:
-    return {"probabilityCol": "__prob", "rawPredictionCol": "__raw", "predictionCol": "__pred"}
-
-
 # ---------------------------------------------------------------- learners
 @dataclass
 class Learner:
