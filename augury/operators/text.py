@@ -34,3 +34,22 @@ def fit_vocabulary(df: DataFrame, tokens_col: str, vocab_size: int) -> list[str]
 def term_counts_model(vocabulary: list[str], tokens_col: str, out: str = "features", binary: bool = False):
     """A fitted term-count transformer over a fixed vocabulary."""
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens_col, outputCol=out, binary=binary)
+
+
+def term_rows(df: DataFrame, id_col: str, text_col: str, vocab_size: int) -> DataFrame:
+    """(id, term, term_index, tf): counts of vocabulary terms per document.
+
+    The vocabulary is the ``vocab_size`` terms found in the most documents
+    (ties by term), so it is bounded and joins every (document, term) count as
+    a broadcast.
+    """
+    toks = with_tokens(df.select(id_col, text_col), text_col).select(id_col, "__tokens")
+    vocab = top_terms(toks, "__tokens", vocab_size)
+    ranked = vocab.select("term", "doc_freq").collect()
+    ordered = sorted(ranked, key=lambda r: (-r["doc_freq"], r["term"]))
+    spark = df.sparkSession
+    index = spark.createDataFrame([(r["term"], i) for i, r in enumerate(ordered)], "term string, term_index int")
+    counts = toks.select(id_col, F.explode("__tokens").alias("term")).groupBy(id_col, "term").agg(
+        F.count(F.lit(1)).alias("tf")
+    )
+    return counts.join(F.broadcast(index), "term").select(id_col, "term", "term_index", "tf")

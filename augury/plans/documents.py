@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.operators.metrics import P, Y, classification_metrics
-from augury.operators.sampling import percentage_split
-from augury.operators.text import fit_vocabulary, term_counts_model, with_tokens
+from augury.operators.metrics import P, Y, classification_metrics, curve_areas, per_class_from_confusion
+from augury.operators.sampling import assign_folds, percentage_split
+from augury.operators.text import fit_vocabulary, term_counts_model, term_rows, with_tokens
 from augury.sources.tables import read_table
 
 SPLIT_MODE = "percentage_split 66% seed 1"
@@ -78,3 +78,68 @@ def fit_naive_bayes_multinomial(spark: SparkSession, data_dir: str) -> DataFrame
         F.lit(SPLIT_MODE).alias("evaluation_mode"),
         "unclassified", "correct", "incorrect", "pct_correct", "pct_incorrect", "mae", "rmse", "total", "kappa",
     )
+
+
+def text_term_vectors(spark: SparkSession, data_dir: str, vocab_size: int = 1000) -> DataFrame:
+    """Sparse term counts per document over the ``vocab_size`` terms found in the most documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return term_rows(docs, "doc_id", "text", vocab_size)
+
+
+TEXT_TERM_VECTORS_SQL = r"""
+WITH t AS (
+  SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}]+')) AS term FROM documents WHERE text IS NOT NULL
+), df AS (SELECT term, count(DISTINCT doc_id) AS n FROM t GROUP BY term),
+v AS (SELECT term, CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS term_index FROM df
+      QUALIFY row_number() OVER (ORDER BY n DESC, term) <= 1000)
+SELECT t.doc_id, t.term, v.term_index, count(*) AS tf FROM t JOIN v USING (term) GROUP BY t.doc_id, t.term, v.term_index
+"""
+
+
+CV_MODE = "cross_validation folds 10 seed 1"
+
+
+def toxicity_fold_scores(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 1,
+                         vocab_size: int = 1000) -> DataFrame:
+    """Out-of-fold class distributions of multinomial naive Bayes over term counts, toxic 0/1.
+
+    Folds are stratified by the label; each fold's vocabulary and model are
+    fitted on the other folds only.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    rows = docs.join(labels, "doc_id").filter(F.col("text").isNotNull() & F.col("toxic").isNotNull())
+    rows = rows.select("doc_id", "text", F.col("toxic").cast("int").alias(Y))
+    folds = with_tokens(assign_folds(rows, ["doc_id"], k, seed, stratify=Y, unique=True), "text").drop("text").persist()
+    parts = []
+    for f in range(1, k + 1):
+        train = folds.filter(F.col("fold") != f)
+        test = folds.filter(F.col("fold") == f)
+        vectoriser = term_counts_model(fit_vocabulary(train, "__tokens", vocab_size), "__tokens")
+        nb = NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol=Y, featuresCol="features")
+        model = nb.fit(vectoriser.transform(train).select(F.col(Y).cast("double").alias(Y), "features"))
+        scored = model.transform(vectoriser.transform(test)).withColumn(P, vector_to_array(F.col("probability")))
+        parts.append(scored.select(Y, P))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def document_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is a labelled document toxic, from its text?  10-fold stratified cross-validation, pooled.
+
+    Accuracy and kappa over all folds, and precision, recall, F-measure and ROC
+    area of the toxic class (null where undefined).
+    """
+    domain = ["0", "1"]
+    scored = toxicity_fold_scores(spark, data_dir).persist()
+    m = classification_metrics(scored, 2, keep_confusion=True)
+    per_class = per_class_from_confusion(m.withColumn("__one", F.lit(1)), domain, ["__one", "total", "correct",
+                                                                                  "pct_correct", "kappa"])
+    roc = curve_areas(scored, domain).filter(F.col("class") == "1").first()
+    roc_area = roc["roc_area"] if roc is not None else None
+    return per_class.filter(F.col("class") == "1").select(
+        F.lit(CV_MODE).alias("evaluation_mode"), "total", "correct", "pct_correct", "kappa",
+        "precision", "recall", "f_measure", F.lit(roc_area).cast("double").alias("roc_area"),
+    )
