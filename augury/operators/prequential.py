@@ -66,11 +66,13 @@ def _order_number(df: DataFrame, col: str) -> Column:
 
 def running_statistics(
     encoded: DataFrame, header: Header, order_by: Sequence[str], group_cols: Sequence[str] = (),
-    start: dict | None = None,
+    start: dict | None = None, start_table: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Rows with ``__s<i>``: the statistics of all earlier rows of their group (plus ``start``).
 
-    Returns the rows and the per-group totals (the final model statistics).
+    ``start_table`` (group columns and ``__s<i>``) seeds each group with earlier
+    statistics, e.g. those of previous micro-batches.  Returns the rows and the
+    per-group totals (the final model statistics).
     """
     contrib = contributions(header)
     n = len(contrib)
@@ -82,6 +84,11 @@ def running_statistics(
     before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"__t{i}").over(before), F.lit(0.0)).alias(f"__o{i}")
                                      for i in range(n)])
+    if start_table is not None:
+        seeds = start_table.select(*group_cols, *[F.col(f"__s{i}").alias(f"__z{i}") for i in range(n)])
+        offsets = offsets.join(seeds, list(group_cols), "left").select(
+            *keys, *[(F.col(f"__o{i}") + F.coalesce(F.col(f"__z{i}"), F.lit(0.0))).alias(f"__o{i}") for i in range(n)]
+        )
     if not group_cols:
         offsets = F.broadcast(offsets)
     joined = staged.join(offsets, [staged[k].eqNullSafe(offsets[k]) for k in keys]).select(
@@ -97,6 +104,9 @@ def running_statistics(
         ],
     ).drop(BUCKET, "__order_num")
     final = totals.groupBy(*group_cols).agg(*[(F.sum(f"__t{i}") + F.lit(base[i])).alias(f"__s{i}") for i in range(n)])
+    if start_table is not None:
+        both = final.unionByName(start_table.select(*group_cols, *[f"__s{i}" for i in range(n)]))
+        final = both.groupBy(*group_cols).agg(*[F.sum(f"__s{i}").alias(f"__s{i}") for i in range(n)])
     return running, final
 
 
@@ -133,10 +143,10 @@ def stats_dict(row, header: Header, prefix: str = "__s") -> dict:
 
 def test_then_train(
     encoded: DataFrame, header: Header, order_by: Sequence[str], group_cols: Sequence[str] = (),
-    start: dict | None = None,
+    start: dict | None = None, start_table: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Every row with ``__p`` predicted from the statistics of earlier rows only; and the final statistics."""
-    running, final = running_statistics(encoded, header, order_by, group_cols, start)
+    running, final = running_statistics(encoded, header, order_by, group_cols, start, start_table)
     ref = stats_ref(header)
     params = nb.scoring_params(header, ref)
     n = sum(length for _, length in _layout(header))
