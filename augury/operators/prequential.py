@@ -141,7 +141,7 @@ def stats_dict(row, header: Header, prefix: str = "__s") -> dict:
     return out
 
 
-def test_then_train(
+def prequential_scores(
     encoded: DataFrame, header: Header, order_by: Sequence[str], group_cols: Sequence[str] = (),
     start: dict | None = None, start_table: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:

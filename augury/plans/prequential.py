@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from augury.functions.vectors import argmax, clean_probabilities
 from augury.operators.learners import NaiveBayesModel, learner, train
 from augury.operators.metrics import P, Y, classification_metrics
-from augury.operators.prequential import stats_dict, test_then_train
+from augury.operators.prequential import stats_dict, prequential_scores
 from augury.operators.schema import decode, encode_value
 from augury.plans.evaluation import with_scheme
 from augury.plans.risk import RISK, labelled_frame
@@ -40,7 +40,7 @@ def prequential_risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     labelled, header, _ = labelled_frame(spark, data_dir, RISK)
     lrn = learner(NB_INC)
-    scored, final = test_then_train(labelled, header, ["loaded_at", "obs_id"])
+    scored, final = prequential_scores(labelled, header, ["loaded_at", "obs_id"])
     save_model(spark, _final_model(final, header, lrn), f"{run_dir(spark, 'prequential')}/model")
     m = classification_metrics(scored, len(header.class_domain))
     return with_scheme(m, lrn.name, lrn.options, PREQUENTIAL)
@@ -72,7 +72,7 @@ def score_and_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
         encode_value(lab, F.col(lab.name), types.get(lab.name)).cast("int").alias(Y),
     )
     order = [f"__in_{cols.index('event_at')}", f"__in_{cols.index('holdout_id')}"]
-    scored, final = test_then_train(staged, model.header, order, start=model.extra["stats"])
+    scored, final = prequential_scores(staged, model.header, order, start=model.extra["stats"])
     save_model(spark, _final_model(final, model.header, lrn), f"{folder}/updated")
     predicted = decode(argmax(clean_probabilities(F.col(P))), model.header.class_domain)
     return scored.select(*[F.col(f"__in_{i}").alias(c) for i, c in enumerate(cols)], predicted.alias(f"{RISK}_predicted"))

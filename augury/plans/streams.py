@@ -20,7 +20,7 @@ from augury.operators import naive_bayes as nb
 from augury.operators import timeseries as ts
 from augury.operators.learners import NaiveBayesModel, learner
 from augury.operators.metrics import Y, classification_aggregates, finish_classification, prepare_classified
-from augury.operators.prequential import test_then_train
+from augury.operators.prequential import prequential_scores
 from augury.operators.ranking import bucket_count, range_bucket, ranked
 from augury.operators.schema import build_header, encode, read_field_specs
 from augury.operators.scoring import score
@@ -99,7 +99,7 @@ def stream_prequential_per_site(spark: SparkSession, data_dir: str) -> DataFrame
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col(Y).isNotNull() & F.col("site").isNotNull())
         previous = stats_state.read(before=batch_id)
-        scored, final = test_then_train(rows, header, ORDER, ["site"], start_table=previous)
+        scored, final = prequential_scores(rows, header, ORDER, ["site"], start_table=previous)
         sums = prepare_classified(scored, k).groupBy("site").agg(*classification_aggregates(k, False))
         old = sums_state.read(before=batch_id)
         if old is not None:

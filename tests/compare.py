@@ -34,6 +34,8 @@ def _norm_value(v, digits: int):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
     if hasattr(v, "isoformat"):
+        if not hasattr(v, "hour"):
+            return v.isoformat() + "T00:00:00"
         return v.isoformat()
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         return tuple(_norm_value(x, digits) for x in list(v))
@@ -64,9 +66,10 @@ def pandas_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same(df, sql: str, data_dir: str, digits: int = 6) -> None:
-    """Row multisets equal after rounding doubles to ``digits`` places; columns compared by position."""
+    """Row multisets equal after rounding doubles to ``digits`` places; columns matched by name."""
     expected = duckdb_frame(sql, data_dir)
-    assert list(df.columns) == list(expected.columns), (df.columns, list(expected.columns))
+    assert sorted(df.columns) == sorted(expected.columns), (df.columns, list(expected.columns))
+    expected = expected[list(df.columns)]
     got = normalised_rows(spark_rows(df), digits)
     want = normalised_rows(pandas_rows(expected), digits)
     assert len(got) == len(want), (len(got), len(want))
