@@ -175,7 +175,7 @@ def _unflatten(flat: np.ndarray, shapes) -> list[np.ndarray]:
 
 
 def averaged_training(staged: DataFrame, params: list[np.ndarray], make_grad, epochs: int, lr: float, batch: int,
-                      seed: int, local_epochs: int = 1, tol: float = 1e-4, patience: int = 2) -> list[np.ndarray]:
+                      seed: int, local_epochs: int = 1, tol: float = 1e-4, patience: int = 5) -> list[np.ndarray]:
     """Periodic parameter averaging over shards.
 
     Each Spark job runs ``local_epochs`` passes of mini-batch Adam on every
@@ -316,22 +316,27 @@ def _add_pending(m: np.ndarray, binned: np.ndarray, pending: list[list[dict]]) -
     return m
 
 
-def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_features: int):
+def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_features: int,
+                start: dict | None = None):
     """Second-order boosting with exact histogram aggregation per level.
 
     Each level of a round is one job: every task adds up gradient and hessian
     per (class tree, node, feature, bin) for its rows, and a ``groupBy`` sums
     the cells.  Children of the deepest splits take their values from the
-    split's histogram, so a tree of depth d costs d jobs.
+    split's histogram, so a tree of depth d costs d jobs.  ``start`` (a fitted
+    state) continues boosting from its trees, bins and base.
     """
     spark = staged.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = quantile_edges(staged, n_features, s.bins)
+    edges = start["edges"] if start else quantile_edges(staged, n_features, s.bins)
     n_bins = max((len(e) for e in edges), default=0) + 1
-    if classify:
+    if start:
+        base = np.asarray(start["base"], dtype=float)
+    elif classify:
         base = np.zeros(k)
     else:
         base = np.array([staged.agg(F.avg(Y)).first()[0] or 0.0])
+    earlier = start["trees"] if start else []
     n_out = k if classify else 1
 
     def add_binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -340,7 +345,7 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
                 continue
             x, y = _matrix(pdf)
             b = bin_matrix(x, edges)
-            yield pd.DataFrame({"__bins": list(b), Y: y, "__m": list(np.tile(base, (len(y), 1)))})
+            yield pd.DataFrame({"__bins": list(b), Y: y, "__m": list(margins_of(earlier, b, base))})
 
     state = staged.mapInPandas(add_binned, f"__bins array<int>, {Y} double, __m array<double>").persist()
     trees: list[list[dict]] = []
@@ -394,7 +399,7 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
                 state = new_state
                 pending = []
     state.unpersist()
-    return {"edges": edges, "base": base.tolist(), "trees": trees, "classify": classify, "k": k}
+    return {"edges": edges, "base": base.tolist(), "trees": earlier + trees, "classify": classify, "k": k}
 
 
 def _grow(round_trees, active, cells, n_features, n_bins, s: BoostSettings, last: bool) -> bool:
@@ -536,9 +541,8 @@ class CustomLearner(Learner):
         p = self.params
         if self.algo == "boosted":
             settings = BoostSettings(p["rounds"], p["depth"], p["eta"], p["reg_lambda"], p["gamma"], 1.0, p["bins"])
-            state = fit_boosted(staged, k, classify, settings, n_features)
-            if init is not None:
-                state["trees"] = init.extra["state"]["trees"] + state["trees"]
+            state = fit_boosted(staged, k, classify, settings, n_features,
+                                start=init.extra["state"] if init is not None else None)
         elif self.algo == "svr":
             n_total = staged.count()
             mean_y = staged.agg(F.avg(Y)).first()[0] or 0.0
@@ -564,7 +568,7 @@ class CustomLearner(Learner):
             local = 5
         else:
             width = p["hidden"] or max(1, (n_features + (k if classify else 1)) // 2)
-            hidden, decay, epochs, batch, lr = "relu", p["decay"], p["max_iter"], 200, 0.001
+            hidden, decay, epochs, batch, lr = "relu", p["decay"], p["max_iter"], 32, 0.001
             loss = "log" if classify else "squared"
             local = 10
         y_mean, y_sd = 0.0, 1.0
