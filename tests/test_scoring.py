@@ -77,3 +77,18 @@ def test_holdout_table_type_mismatch_stops_the_job(spark, small):
 
     with pytest.raises(ValueError, match="support_calls"):
         evaluate_on_holdout_table(spark, small, exclude=())
+
+
+def test_pmml_scores_like_the_model(spark, small):
+    from augury.sources.pmml import linear_regression_pmml, read_pmml, score_pmml
+
+    labelled, header, _ = labelled_frame(spark, small, "spend_next")
+    model = train(labelled, header, learner("linear_regression"))
+    text = linear_regression_pmml(model)
+    assert read_pmml(text).target == "spend_next"
+    requests = read_table(spark, small, "score_requests")
+    a = {r[0]: r[1] for r in score(requests, model).select("request_id", "spend_next_predicted").collect()}
+    b = {r[0]: r[1] for r in score_pmml(requests, text).select("request_id", "spend_next_predicted").collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert b[key] == pytest.approx(a[key], rel=1e-9, abs=1e-9)
