@@ -135,8 +135,7 @@ def document_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     domain = ["0", "1"]
     scored = toxicity_fold_scores(spark, data_dir).persist()
     m = classification_metrics(scored, 2, keep_confusion=True)
-    per_class = per_class_from_confusion(m.withColumn("__one", F.lit(1)), domain, ["__one", "total", "correct",
-                                                                                  "pct_correct", "kappa"])
+    per_class = per_class_from_confusion(m, domain, ["total", "correct", "pct_correct", "kappa"])
     roc = curve_areas(scored, domain).filter(F.col("class") == "1").first()
     roc_area = roc["roc_area"] if roc is not None else None
     return per_class.filter(F.col("class") == "1").select(
