@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from augury.operators.learners import Learner, Model, Prep, feature_columns, feature_names, fit_prep
+from augury.operators.learners import Learner, Model, Prep, feature_array, feature_names, fit_prep
 from augury.operators.metrics import P, Y
 from augury.operators.schema import Header
 from augury.session import ensure_checkpoint_dir
@@ -45,13 +45,13 @@ def _n_shards(spark: SparkSession) -> int:
 
 def stage_training(encoded: DataFrame, header: Header, prep: Prep) -> DataFrame:
     """Labelled rows as (``__x`` feature array, ``__y``), sharded and cached."""
-    cols = [c for _, c in feature_columns(header, prep)]
-    rows = encoded.filter(F.col(Y).isNotNull()).select(F.array(*cols).alias(X), F.col(Y).cast("double").alias(Y))
+    rows = encoded.filter(F.col(Y).isNotNull()).select(feature_array(header, prep).alias(X),
+                                                       F.col(Y).cast("double").alias(Y))
     return rows.repartition(_n_shards(encoded.sparkSession)).persist()
 
 
 def _features_array(header: Header, prep: Prep):
-    return F.array(*[c for _, c in feature_columns(header, prep)])
+    return feature_array(header, prep)
 
 
 def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -534,8 +534,12 @@ class CustomLearner(Learner):
     def fit(self, encoded: DataFrame, header: Header, init: CustomModel | None = None) -> Model:
         train = encoded.filter(F.col(Y).isNotNull())
         prep = init._prep() if init is not None else fit_prep(train, header, self.one_hot, self.scale)
+        if init is None and self.params.get("kernel", "linear") != "linear":
+            from augury.operators.kernels import fit_kernel_map
+
+            prep.kernel = fit_kernel_map(train, header, prep, self.params)
         staged = stage_training(train, header, prep)
-        n_features = len(feature_names(header, prep))
+        n_features = len(prep.kernel["proj"]) if prep.kernel else len(feature_names(header, prep))
         k = len(header.class_domain)
         classify = header.is_classifier
         p = self.params

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import classification as C
 from pyspark.ml import regression as R
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +41,15 @@ class Prep:
     sd: dict[str, float]
     one_hot: bool
     scale: bool
+    kernel: dict | None = None
 
     def to_dict(self) -> dict:
-        return {"fill": self.fill, "mean": self.mean, "sd": self.sd, "one_hot": self.one_hot, "scale": self.scale}
+        return {"fill": self.fill, "mean": self.mean, "sd": self.sd, "one_hot": self.one_hot, "scale": self.scale,
+                "kernel": self.kernel}
 
     @staticmethod
     def from_dict(d: dict) -> "Prep":
-        return Prep(d["fill"], d["mean"], d["sd"], d["one_hot"], d["scale"])
+        return Prep(d["fill"], d["mean"], d["sd"], d["one_hot"], d["scale"], d.get("kernel"))
 
 
 def fit_prep(encoded: DataFrame, header: Header, one_hot: bool, scale: bool) -> Prep:
@@ -86,8 +88,20 @@ def feature_columns(header: Header, prep: Prep) -> list[tuple[str, Column]]:
     return out
 
 
+def feature_array(header: Header, prep: Prep) -> Column:
+    """The prepared features as an array column, mapped through the kernel feature map if there is one."""
+    raw = F.array(*[c for _, c in feature_columns(header, prep)])
+    if prep.kernel:
+        from augury.operators.kernels import kernel_udf
+
+        return kernel_udf(prep.kernel)(raw)
+    return raw
+
+
 def assemble(encoded: DataFrame, header: Header, prep: Prep) -> DataFrame:
-    """Append the ``__features`` vector (JVM-side assembler)."""
+    """Append the ``__features`` vector (JVM-side assembler; a kernel map goes through its own UDF)."""
+    if prep.kernel:
+        return encoded.withColumn(FEATURES, array_to_vector(feature_array(header, prep)))
     cols = feature_columns(header, prep)
     names = [f"__f{i}" for i in range(len(cols))]
     staged = encoded.select("*", *[c.alias(n) for n, (_, c) in zip(names, cols)])
@@ -245,6 +259,10 @@ class SparkMLLearner(Learner):
     def fit(self, encoded: DataFrame, header: Header) -> Model:
         train = encoded.filter(F.col(Y).isNotNull())
         prep = fit_prep(train, header, self.one_hot, self.scale)
+        if self.params.get("kernel", "linear") != "linear":
+            from augury.operators.kernels import fit_kernel_map
+
+            prep.kernel = fit_kernel_map(train, header, prep, self.params)
         staged = assemble(train, header, prep).select(F.col(Y).cast("double").alias(Y), FEATURES).persist()
         n_rows = staged.count()
         n_feat = len(feature_names(header, prep))
@@ -329,7 +347,8 @@ LEARNER_DEFAULTS: dict[str, dict] = {
     "decision_tree_classifier": {"impurity": "gini", "max_depth": 10, "min_leaf": 2, "seed": 1},
     "random_forest_classifier": {"trees": 100, "features": "sqrt", "min_leaf": 1, "max_depth": 10, "seed": 1},
     "gradient_boosted_trees": {"trees": 100, "depth": 3, "shrinkage": 0.1, "subsample": 1.0, "seed": 1},
-    "svm_classifier": {"C": 1.0, "kernel": "linear", "max_iter": 100},
+    "svm_classifier": {"C": 1.0, "kernel": "linear", "gamma": None, "degree": 3, "coef0": 0.0, "landmarks": 100,
+                       "max_iter": 100},
     "one_vs_rest": {"base": "svm"},
     "mlp_classifier": {"hidden": None, "max_iter": 500, "seed": 1},
     "deep_network": {"layers": "relu:input", "optimizer": "adam", "learning_rate": 0.01, "epochs": 50,
@@ -338,7 +357,8 @@ LEARNER_DEFAULTS: dict[str, dict] = {
     "linear_regression": {"reg": 1e-8, "max_iter": 100},
     "decision_tree_regressor": {"max_depth": 10, "min_leaf": 4, "seed": 1},
     "random_forest_regressor": {"trees": 100, "features": "onethird", "max_depth": 10, "seed": 1},
-    "svm_regressor": {"C": 1.0, "epsilon": 0.1, "kernel": "linear", "iterations": 200},
+    "svm_regressor": {"C": 1.0, "epsilon": 0.1, "kernel": "linear", "gamma": None, "degree": 3, "coef0": 0.0,
+                      "landmarks": 100, "iterations": 200},
     "mlp_regressor": {"hidden": None, "decay": 1e-4, "max_iter": 500, "seed": 1},
     "xgb_regressor": {"rounds": 100, "depth": 6, "eta": 0.3, "reg_lambda": 1.0, "gamma": 0.0, "bins": 32},
 }

@@ -66,3 +66,9 @@ def test_boosting_resumes_from_saved_trees(spark):
     a = regression_metrics(first.predict(df)).first().rmse
     b = regression_metrics(more.predict(df)).first().rmse
     assert b < a
+
+
+def test_radial_kernel_svm_learns_xor(spark):
+    df = _planted(spark).withColumn(Y, F.col("xor").cast("double"))
+    model = train(df, _header(NOMINAL), learner("svm_classifier", kernel="rbf"))
+    assert classification_metrics(model.predict(df), 2).first().pct_correct > 90
