@@ -37,6 +37,8 @@ from augury.session import ensure_checkpoint_dir
 
 X = "__x"
 CHECKPOINT_EVERY = 10
+# Partial histogram cells the driver may add up itself (tasks x possible cells); above it a groupBy sums them.
+DRIVER_SUM_CELLS = 2_000_000
 
 
 def _n_shards(spark: SparkSession) -> int:
@@ -348,6 +350,7 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
             yield pd.DataFrame({"__bins": list(b), Y: y, "__m": list(margins_of(earlier, b, base))})
 
     state = staged.mapInPandas(add_binned, f"__bins array<int>, {Y} double, __m array<double>").persist()
+    shards = state.rdd.getNumPartitions()
     trees: list[list[dict]] = []
     pending: list[list[dict]] = []
     with _NoAdaptive(spark):
@@ -378,8 +381,13 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
                         yield pd.DataFrame({"key": uniq, "g": np.bincount(inv, weights=np.concatenate(gs)),
                                             "h": np.bincount(inv, weights=np.concatenate(hs))})
 
-                cells = state.mapInPandas(hist, "key long, g double, h double").groupBy("key").agg(
-                    F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
+                partial = state.mapInPandas(hist, "key long, g double, h double")
+                bound = shards * n_out * (2 ** level) * n_features * n_bins
+                if bound <= DRIVER_SUM_CELLS:
+                    # at most `bound` partial cells exist: add them up on the driver, no shuffle
+                    cells = _sum_cells(partial.collect())
+                else:
+                    cells = partial.groupBy("key").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
                 if not _grow(round_trees, active, cells, n_features, n_bins, s, level == s.depth - 1):
                     break
             trees.append(round_trees)
@@ -402,6 +410,16 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
     return {"edges": edges, "base": base.tolist(), "trees": earlier + trees, "classify": classify, "k": k}
 
 
+def _sum_cells(rows) -> list[dict]:
+    """Add up partial histogram cells with the same key."""
+    acc: dict[int, list[float]] = {}
+    for r in rows:
+        cur = acc.setdefault(int(r["key"]), [0.0, 0.0])
+        cur[0] += r["g"]
+        cur[1] += r["h"]
+    return [{"key": k, "g": g, "h": h} for k, (g, h) in acc.items()]
+
+
 def _grow(round_trees, active, cells, n_features, n_bins, s: BoostSettings, last: bool) -> bool:
     """Split every active node at its best gain (or make it a leaf) from the level's histograms.
 
@@ -566,12 +584,12 @@ class CustomLearner(Learner):
     def _fit_network(self, staged, n_features, k, classify, init) -> dict:
         p = self.params
         if self.name == "deep_network":
-            width = n_features if p["layers"] == "relu:input" else int(str(p["layers"]).split(":")[1])
-            hidden, decay, epochs, batch, lr = "relu", 0.0, p["epochs"], p["batch"], p["learning_rate"]
+            hidden, widths = parse_layers(str(p["layers"]), n_features)
+            decay, epochs, batch, lr = 0.0, p["epochs"], p["batch"], p["learning_rate"]
             loss = p["loss"] if classify else "squared"
             local = 5
         else:
-            width = p["hidden"] or max(1, (n_features + (k if classify else 1)) // 2)
+            widths = [p["hidden"] or max(1, (n_features + (k if classify else 1)) // 2)]
             hidden, decay, epochs, batch, lr = "relu", p["decay"], p["max_iter"], 32, 0.001
             loss = "log" if classify else "squared"
             local = 10
@@ -580,7 +598,7 @@ class CustomLearner(Learner):
             r = staged.agg(F.avg(Y), F.stddev_pop(Y)).first()
             y_mean, y_sd = float(r[0] or 0.0), float(r[1] or 1.0) or 1.0
             staged = staged.withColumn(Y, (F.col(Y) - y_mean) / y_sd)
-        sizes = [n_features, width, k if classify else 1]
+        sizes = [n_features, *widths, k if classify else 1]
         start = init_network(sizes, p.get("seed", 1)) if init is None else [
             np.asarray(a) for a in init.extra["state"]["params"]]
         params = averaged_training(
@@ -590,6 +608,21 @@ class CustomLearner(Learner):
                 "y_mean": y_mean, "y_sd": y_sd}
 
 
+def parse_layers(spec: str, n_inputs: int) -> tuple[str, list[int]]:
+    """Hidden layers from 'activation:width,...'; width 'input' means as wide as the input.
+
+    All hidden layers share the first layer's activation (relu, logistic, tanh or identity).
+    """
+    acts, widths = [], []
+    for part in spec.split(","):
+        act, _, width = part.strip().partition(":")
+        acts.append(act or "relu")
+        widths.append(n_inputs if width in ("", "input") else int(width))
+    if acts[0] not in ACTIVATIONS:
+        raise ValueError(f"unknown activation {acts[0]!r}")
+    return acts[0], widths
+
+
 def make(name: str, p: dict) -> Learner:
     if name in ("xgb_classifier", "xgb_regressor"):
         return CustomLearner(name, "classifier" if name == "xgb_classifier" else "regressor", p, "boosted",

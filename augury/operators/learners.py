@@ -194,7 +194,18 @@ class SparkMLModel(Model):
             value = normalise(F.transform(vector_to_array(F.col("rawPrediction")), lambda s: F.greatest(s, F.lit(0.0))))
         else:
             value = F.col("prediction").cast("double")
-        drop = [c for c in ("probability", "rawPrediction", "prediction", FEATURES) if c in scored.columns]
+        leaves = self.extra.get("leaf_models")
+        if leaves:
+            # model tree: the leaf's own linear model on [1, features], the leaf mean where it has none
+            m.set(m.getParam("leafCol"), "__leaf")
+            scored = m.transform(staged)
+            coef = F.create_map(*[x for leaf, b in leaves.items()
+                                  for x in (F.lit(float(leaf)), F.array(*[F.lit(float(v)) for v in b]))])
+            xs = F.concat(F.array(F.lit(1.0)), vector_to_array(F.col(FEATURES)))
+            beta = F.try_element_at(coef, F.col("__leaf"))
+            dot = F.aggregate(F.zip_with(beta, xs, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+            value = F.coalesce(dot, F.col("prediction").cast("double"))
+        drop = [c for c in ("probability", "rawPrediction", "prediction", "__leaf", FEATURES) if c in scored.columns]
         return scored.withColumn(P, value).drop(*drop)
 
     def describe(self) -> str:
@@ -270,11 +281,41 @@ class SparkMLLearner(Learner):
         est.set(est.getParam("labelCol"), Y)
         est.set(est.getParam("featuresCol"), FEATURES)
         ml_model = est.fit(staged)
+        extra = {"prep": prep.to_dict(), "output": self.output,
+                 "ml_class": f"{type(ml_model).__module__}.{type(ml_model).__name__}"}
+        if self.params.get("leaf") == "linear":
+            extra["leaf_models"] = linear_leaves(ml_model, staged, n_feat, self.params.get("min_leaf", 4))
         staged.unpersist()
-        priors = None
-        return SparkMLModel(self.name, self.params, header, priors, {"prep": prep.to_dict(), "output": self.output,
-                                                                     "ml_class": f"{type(ml_model).__module__}.{type(ml_model).__name__}"},
-                            ml_model=ml_model)
+        return SparkMLModel(self.name, self.params, header, None, extra, ml_model=ml_model)
+
+
+def linear_leaves(tree_model, staged: DataFrame, n_features: int, min_rows: int, ridge: float = 1e-6) -> dict:
+    """Least squares per leaf of a fitted regression tree, from per-leaf normal equations.
+
+    One aggregation gives every leaf's X'X and X'y (X with an intercept); the
+    solutions are leaf-sized.  Leaves with too few rows keep the tree's mean.
+    """
+    import numpy as np
+
+    m = tree_model.copy()
+    m.set(m.getParam("leafCol"), "__leaf")
+    with_leaf = m.transform(staged).select("__leaf", Y, vector_to_array(F.col(FEATURES)).alias("__x"))
+    p = n_features + 1
+    xs = [F.lit(1.0)] + [F.element_at("__x", j + 1) for j in range(n_features)]
+    sums = with_leaf.groupBy("__leaf").agg(
+        F.array(*[F.sum(xs[i] * xs[j]) for i in range(p) for j in range(p)]).alias("xtx"),
+        F.array(*[F.sum(xs[i] * F.col(Y)) for i in range(p)]).alias("xty"),
+        F.count(F.lit(1)).alias("n"),
+    ).collect()
+    out = {}
+    for r in sums:
+        if r["n"] < max(min_rows, p):
+            continue
+        xtx = np.asarray(r["xtx"], dtype=float).reshape(p, p)
+        scale = max(float(np.trace(xtx)) / p, 1.0)
+        beta = np.linalg.solve(xtx + ridge * scale * np.eye(p), np.asarray(r["xty"], dtype=float))
+        out[str(float(r["__leaf"]))] = beta.tolist()
+    return out
 
 
 def _lr(p):
@@ -355,7 +396,7 @@ LEARNER_DEFAULTS: dict[str, dict] = {
                      "batch": 16, "loss": "log", "seed": 1},
     "xgb_classifier": {"rounds": 100, "depth": 6, "eta": 0.3, "reg_lambda": 1.0, "gamma": 0.0, "bins": 32},
     "linear_regression": {"reg": 1e-8, "max_iter": 100},
-    "decision_tree_regressor": {"max_depth": 10, "min_leaf": 4, "seed": 1},
+    "decision_tree_regressor": {"max_depth": 10, "min_leaf": 4, "leaf": "mean", "seed": 1},
     "random_forest_regressor": {"trees": 100, "features": "onethird", "max_depth": 10, "seed": 1},
     "svm_regressor": {"C": 1.0, "epsilon": 0.1, "kernel": "linear", "gamma": None, "degree": 3, "coef0": 0.0,
                       "landmarks": 100, "iterations": 200},

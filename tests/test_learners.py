@@ -72,3 +72,17 @@ def test_radial_kernel_svm_learns_xor(spark):
     df = _planted(spark).withColumn(Y, F.col("xor").cast("double"))
     model = train(df, _header(NOMINAL), learner("svm_classifier", kernel="rbf"))
     assert classification_metrics(model.predict(df), 2).first().pct_correct > 90
+
+
+def test_model_tree_fits_linear_leaves(spark):
+    df = _planted(spark).withColumn(Y, F.col("y"))
+    plain = train(df, _header(NUMERIC), learner("decision_tree_regressor", max_depth=3))
+    leaves = train(df, _header(NUMERIC), learner("decision_tree_regressor", max_depth=3, leaf="linear"))
+    assert regression_metrics(leaves.predict(df)).first().rmse < 0.2 < regression_metrics(plain.predict(df)).first().rmse
+
+
+def test_deep_network_takes_several_layers(spark):
+    df = _planted(spark).withColumn(Y, F.col("xor").cast("double"))
+    model = train(df, _header(NOMINAL), learner("deep_network", layers="relu:16,relu:8"))
+    assert [len(b) for b in model.extra["state"]["params"][1::2]] == [16, 8, 2]
+    assert classification_metrics(model.predict(df), 2).first().pct_correct > 85
