@@ -36,3 +36,23 @@ def normalise(weights: Column) -> Column:
     return F.when(total > 0, F.transform(weights, lambda x: x / total)).otherwise(
         F.transform(weights, lambda x: F.lit(0.0))
     )
+
+
+def softmax_k(scores: Column, k: int) -> Column:
+    """Softmax of a length-k array without higher-order functions.
+
+    ``scores`` should be a column reference: each element is read k times, so
+    an expensive expression belongs in its own column first (see
+    :func:`with_softmax`).
+    """
+    xs = [F.element_at(scores, i + 1) for i in range(k)]
+    top = F.greatest(*xs) if k > 1 else xs[0]
+    ex = [F.exp(x - top) for x in xs]
+    total = sum(ex[1:], ex[0])
+    return F.array(*[e / total for e in ex])
+
+
+def with_softmax(df, scores: Column, k: int, out: str):
+    """``df`` plus ``out``, the softmax of ``scores``, computed once per row."""
+    tmp = f"{out}__scores"
+    return df.withColumn(tmp, scores).withColumn(out, softmax_k(F.col(tmp), k)).drop(tmp)

@@ -57,7 +57,7 @@ def score_with_group_models(
     cond = [rows[g] == params[f"{PREFIX}{g}"] for g in group_cols]
     joined = rows.join(params, cond, how)
     k = len(header.class_domain)
-    scored = joined.withColumn(P, nb.probabilities(header, nb.column_ref(PREFIX))).withColumn(
+    scored = nb.with_probabilities(joined, header, nb.column_ref(PREFIX), P).withColumn(
         Q, nb.priors_of(F.col(f"{PREFIX}class_counts"), k)
     )
     return scored.drop(*[c for c in scored.columns if c.startswith(PREFIX)])

@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.functions.vectors import normalise, softmax
+from augury.functions.vectors import normalise, softmax_k
 from augury.operators import naive_bayes as nb
 from augury.operators.metrics import P, Y
 from augury.operators.schema import NOMINAL, Header
@@ -148,7 +148,7 @@ class NaiveBayesModel(Model):
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         pref = nb.literal_params(self.header, self.extra["stats"])
-        return encoded.withColumn(P, nb.probabilities(self.header, pref))
+        return nb.with_probabilities(encoded, self.header, pref, P)
 
     def update(self, encoded: DataFrame) -> "NaiveBayesModel":
         """A new model whose statistics also count ``encoded``'s labelled rows."""
@@ -189,7 +189,7 @@ class SparkMLModel(Model):
         if mode == "probability":
             value = vector_to_array(F.col("probability"))
         elif mode == "raw_softmax":
-            value = softmax(vector_to_array(F.col("rawPrediction")))
+            value = softmax_k(vector_to_array(F.col("rawPrediction")), len(self.header.class_domain))
         elif mode == "raw_normalised":
             value = normalise(F.transform(vector_to_array(F.col("rawPrediction")), lambda s: F.greatest(s, F.lit(0.0))))
         else:
@@ -274,14 +274,35 @@ class SparkMLLearner(Learner):
             from augury.operators.kernels import fit_kernel_map
 
             prep.kernel = fit_kernel_map(train, header, prep, self.params)
-        staged = assemble(train, header, prep).select(F.col(Y).cast("double").alias(Y), FEATURES).persist()
+        staged = assemble(train, header, prep).select(F.col(Y).cast("double").alias(Y), FEATURES)
+        priors = self.params.get("priors")
+        if priors and header.is_classifier:
+            # declared class priors: each row weighs prior_c / observed share_c
+            counts = {int(r[0]): r[1] for r in staged.groupBy(Y).count().collect()}
+            total = sum(counts.values())
+            weight = F.create_map(*[x for c, n_c in counts.items()
+                                    for x in (F.lit(float(c)), F.lit(float(priors[c]) * total / n_c))])
+            staged = staged.withColumn("__w", F.element_at(weight, F.col(Y)))
+        staged = staged.persist()
         n_rows = staged.count()
         n_feat = len(feature_names(header, prep))
-        est = self.make(n_rows=n_rows, n_features=n_feat, n_classes=len(header.class_domain))
+        output = self.output
+        if self.name == "gradient_boosted_trees" and not header.is_classifier:
+            # boosted trees also take a numeric label: squared-error boosting
+            p = self.params
+            est = R.GBTRegressor(maxIter=p["trees"], maxDepth=p["depth"], stepSize=p["shrinkage"],
+                                 subsamplingRate=p["subsample"], seed=p.get("seed", 1))
+            output = "prediction"
+        else:
+            est = self.make(n_rows=n_rows, n_features=n_feat, n_classes=len(header.class_domain))
         est.set(est.getParam("labelCol"), Y)
         est.set(est.getParam("featuresCol"), FEATURES)
+        if "__w" in staged.columns:
+            if not est.hasParam("weightCol"):
+                raise ValueError(f"{self.name} cannot take class priors")
+            est.set(est.getParam("weightCol"), "__w")
         ml_model = est.fit(staged)
-        extra = {"prep": prep.to_dict(), "output": self.output,
+        extra = {"prep": prep.to_dict(), "output": output,
                  "ml_class": f"{type(ml_model).__module__}.{type(ml_model).__name__}"}
         if self.params.get("leaf") == "linear":
             extra["leaf_models"] = linear_leaves(ml_model, staged, n_feat, self.params.get("min_leaf", 4))
@@ -336,6 +357,10 @@ def _ovr(base: str, p: dict):
     return make
 
 
+# Split criteria of the classification tree: Gini impurity, or information gain (entropy).
+IMPURITY = {"gini": "gini", "information": "entropy", "entropy": "entropy"}
+
+
 def learner(name: str, **overrides) -> Learner:
     """The learner called ``name`` with its default parameters, overridden by keyword."""
     defaults = LEARNER_DEFAULTS[name]
@@ -346,7 +371,7 @@ def learner(name: str, **overrides) -> Learner:
         return SparkMLLearner(name, "classifier", p, _lr(p), one_hot=True)
     if name == "decision_tree_classifier":
         return SparkMLLearner(name, "classifier", p, lambda **_: C.DecisionTreeClassifier(
-            impurity=p["impurity"], maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"], seed=p["seed"]))
+            impurity=IMPURITY[p["impurity"]], maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"], seed=p["seed"]))
     if name == "random_forest_classifier":
         return SparkMLLearner(name, "classifier", p, lambda **_: C.RandomForestClassifier(
             numTrees=p["trees"], featureSubsetStrategy=p["features"], minInstancesPerNode=p["min_leaf"],
@@ -385,7 +410,7 @@ LEARNER_DEFAULTS: dict[str, dict] = {
     "naive_bayes": {"numeric": "normal", "nominal_smoothing": 1},
     "naive_bayes_incremental": {"numeric": "normal", "nominal_smoothing": 1, "updateable": True},
     "logistic_regression": {"penalty": "l2", "reg": 1e-8, "max_iter": 100},
-    "decision_tree_classifier": {"impurity": "gini", "max_depth": 10, "min_leaf": 2, "seed": 1},
+    "decision_tree_classifier": {"impurity": "gini", "max_depth": 10, "min_leaf": 2, "priors": None, "seed": 1},
     "random_forest_classifier": {"trees": 100, "features": "sqrt", "min_leaf": 1, "max_depth": 10, "seed": 1},
     "gradient_boosted_trees": {"trees": 100, "depth": 3, "shrinkage": 0.1, "subsample": 1.0, "seed": 1},
     "svm_classifier": {"C": 1.0, "kernel": "linear", "gamma": None, "degree": 3, "coef0": 0.0, "landmarks": 100,

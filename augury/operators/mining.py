@@ -161,3 +161,53 @@ def save_clusterer(spark: SparkSession, scaling: Scaling, model, path: str) -> s
 def load_kmeans(spark: SparkSession, path: str) -> tuple[Scaling, KMeansModel]:
     scaling = Scaling.from_json(spark.read.text(f"{path}/scaling", wholetext=True).first()[0])
     return scaling, KMeansModel.load(f"{path}/ml")
+
+
+@dataclass
+class Centres:
+    """k-means centres with the number of rows behind each, so that they can keep learning."""
+
+    scaling: Scaling
+    centres: list[list[float]]
+    counts: list[int]
+
+    def distances(self) -> list[Column]:
+        xs = self.scaling.scaled()
+        return [sum(((x - F.lit(c)) * (x - F.lit(c)) for x, c in zip(xs, centre)), F.lit(0.0))
+                for centre in self.centres]
+
+    def assign(self, df: DataFrame, out: str = "cluster") -> DataFrame:
+        """Rows plus the index of their nearest centre (ties to the lower index)."""
+        d = F.array(*self.distances())
+        return df.withColumn(out, (F.array_position(d, F.array_min(d)) - 1).cast("int"))
+
+
+def centres_of(scaling: Scaling, model: KMeansModel, df: DataFrame) -> Centres:
+    counts = {r[0]: r[1] for r in assign_clusters(df, scaling, model).groupBy("cluster").count().collect()}
+    centres = [[float(v) for v in c] for c in model.clusterCenters()]
+    return Centres(scaling, centres, [int(counts.get(i, 0)) for i in range(len(centres))])
+
+
+def update_centres(current: Centres, batch: DataFrame) -> Centres:
+    """Score a batch, then move each centre to the mean of its earlier rows and the batch rows it won.
+
+    One aggregation per batch; the result equals k-means sums over all rows
+    seen, with every row assigned on arrival.
+    """
+    k = len(current.centres)
+    xs = current.scaling.scaled()
+    assigned = current.assign(batch, "__c")
+    sums = assigned.groupBy("__c").agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{j}") for j, x in enumerate(xs)])
+    by_cluster = {r["__c"]: r for r in sums.collect()}
+    centres, counts = [], []
+    for i in range(k):
+        old_n = current.counts[i]
+        r = by_cluster.get(i)
+        if r is None:
+            centres.append(current.centres[i])
+            counts.append(old_n)
+            continue
+        n = old_n + r["n"]
+        centres.append([(c * old_n + r[f"s{j}"]) / n for j, c in enumerate(current.centres[i])])
+        counts.append(n)
+    return Centres(current.scaling, centres, counts)

@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.functions.vectors import softmax
+from augury.functions.vectors import softmax, with_softmax
 from augury.operators.metrics import Y
 from augury.operators.schema import NOMINAL, Header
 
@@ -167,6 +167,11 @@ def probabilities(header: Header, pref: Callable[[str], Column]) -> Column:
     return softmax(log_scores(header, pref))
 
 
+def with_probabilities(df: DataFrame, header: Header, pref: Callable[[str], Column], out: str) -> DataFrame:
+    """``df`` plus ``out``: the class distribution, with the log scores computed once per row."""
+    return with_softmax(df, log_scores(header, pref), len(header.class_domain), out)
+
+
 def literal_params(header: Header, stats: dict) -> Callable[[str], Column]:
     """Scoring parameters of a single collected model, as literals."""
     spark = SparkSession.getActiveSession()

@@ -151,6 +151,6 @@ def prequential_scores(
     params = nb.scoring_params(header, ref)
     n = sum(length for _, length in _layout(header))
     with_params = running.select("*", *params).drop(*[f"__s{i}" for i in range(n)])
-    scored = with_params.withColumn(P, nb.probabilities(header, lambda c: F.col(c)))
+    scored = nb.with_probabilities(with_params, header, lambda c: F.col(c), P)
     param_names = [c for c in with_params.columns if c not in running.columns]
     return scored.drop(*param_names), final

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from dataclasses import dataclass
+
+from pyspark.ml.feature import IDF, CountVectorizerModel, NGram, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,57 @@ def term_rows(df: DataFrame, id_col: str, text_col: str, vocab_size: int) -> Dat
         F.count(F.lit(1)).alias("tf")
     )
     return counts.join(F.broadcast(index), "term").select(id_col, "term", "term_index", "tf")
+
+
+@dataclass
+class TextVectorizer:
+    """A fitted text-to-vector transformer: tokens, stop words, n-grams, counts over a vocabulary, IDF."""
+
+    text_col: str
+    vocabulary: list[str]
+    binary: bool = False
+    stopwords: list[str] | None = None
+    ngram: int = 1
+    idf_model: object = None
+    out: str = "features"
+
+    def terms(self, df: DataFrame) -> DataFrame:
+        return _terms(df, self.text_col, self.stopwords, self.ngram)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        counts = term_counts_model(self.vocabulary, "__terms", "__tf" if self.idf_model else self.out, self.binary)
+        out = counts.transform(self.terms(df))
+        if self.idf_model is not None:
+            out = self.idf_model.transform(out).drop("__tf")
+        return out.drop("__terms", "__tokens")
+
+
+def _terms(df: DataFrame, text_col: str, stopwords: list[str] | None, ngram: int) -> DataFrame:
+    col = "__tokens"
+    staged = with_tokens(df, text_col).withColumn(col, F.coalesce(F.col(col), F.array().cast("array<string>")))
+    if stopwords is not None:
+        staged = StopWordsRemover(inputCol=col, outputCol="__kept", stopWords=list(stopwords)).transform(staged)
+        staged = staged.drop(col).withColumnRenamed("__kept", col)
+    if ngram > 1:
+        staged = NGram(n=ngram, inputCol=col, outputCol="__terms").transform(staged)
+    else:
+        staged = staged.withColumn("__terms", F.col(col))
+    return staged.withColumn("__terms", F.coalesce(F.col("__terms"), F.array().cast("array<string>")))
+
+
+def fit_text_vectorizer(
+    train: DataFrame, text_col: str, vocab_size: int = 1000, binary: bool = False, idf: bool = False,
+    stopwords: list[str] | None = None, ngram: int = 1, out: str = "features",
+) -> TextVectorizer:
+    """Fit the vocabulary (terms in the most training rows, ties by term) and, optionally, IDF weights.
+
+    ``stopwords`` is a list of words to drop (``StopWordsRemover.loadDefaultStopWords(lang)`` gives
+    Spark's lists); ``ngram`` > 1 uses word n-grams instead of words.
+    """
+    staged = _terms(train, text_col, stopwords, ngram)
+    vocab = fit_vocabulary(staged, "__terms", vocab_size)
+    vec = TextVectorizer(text_col, vocab, binary, stopwords, ngram, None, out)
+    if idf:
+        counts = term_counts_model(vocab, "__terms", "__tf", binary).transform(staged)
+        vec.idf_model = IDF(inputCol="__tf", outputCol=out).fit(counts)
+    return vec

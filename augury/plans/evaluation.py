@@ -116,7 +116,7 @@ def _nb_cross_validate(folds: DataFrame, header: Header, k: int) -> DataFrame:
     )
     params = nb.with_scoring_params(complement, header, ["fold"])
     joined = folds.join(F.broadcast(params), folds["fold"] == params["__m_fold"], "inner")
-    scored = joined.withColumn("__p", nb.probabilities(header, nb.column_ref()))
+    scored = nb.with_probabilities(joined, header, nb.column_ref(), "__p")
     scored = scored.withColumn(Q, nb.priors_of(F.col("__m_class_counts"), kk))
     return scored.drop(*[c for c in scored.columns if c.startswith("__m_")])
 

@@ -43,3 +43,22 @@ def test_term_counts_ignore_case(spark):
     out = {(r["id"], r["term"]): (r["term_index"], r["tf"]) for r in term_rows(df, "id", "text", 10).collect()}
     assert out[(1, "hello")] == (1, 2) and out[(1, "world")] == (0, 1) and (3, "world") not in out
     assert pytest.approx(1) == len([k for k in out if k[0] == 2])
+
+
+def test_text_vectorizer_options(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from augury.operators.text import fit_text_vectorizer
+
+    df = spark.createDataFrame([(1, "the cat sat"), (2, "the cat ran"), (3, None)], "id long, text string")
+    plain = fit_text_vectorizer(df, "text", 10)
+    assert plain.vocabulary[:2] == ["cat", "the"]
+    no_stop = fit_text_vectorizer(df, "text", 10, stopwords=["the"])
+    assert "the" not in no_stop.vocabulary
+    pairs = fit_text_vectorizer(df, "text", 10, ngram=2)
+    assert pairs.vocabulary[0] == "the cat"
+    weighted = fit_text_vectorizer(df, "text", 10, idf=True)
+    rows = {r["id"]: r["v"] for r in weighted.transform(df).select("id", vector_to_array("features").alias("v")).collect()}
+    cat = weighted.vocabulary.index("cat")
+    sat = weighted.vocabulary.index("sat")
+    assert rows[1][cat] < rows[1][sat] and sum(rows[3]) == 0

@@ -86,3 +86,20 @@ def test_deep_network_takes_several_layers(spark):
     model = train(df, _header(NOMINAL), learner("deep_network", layers="relu:16,relu:8"))
     assert [len(b) for b in model.extra["state"]["params"][1::2]] == [16, 8, 2]
     assert classification_metrics(model.predict(df), 2).first().pct_correct > 85
+
+
+def test_boosted_trees_take_a_numeric_label(spark):
+    df = _planted(spark).withColumn(Y, F.col("y"))
+    model = train(df, _header(NUMERIC), learner("gradient_boosted_trees", trees=20))
+    assert regression_metrics(model.predict(df)).first().correlation > 0.95
+
+
+def test_tree_priors_shift_predictions(spark):
+    df = _planted(spark).withColumn(Y, F.col("lin").cast("double"))
+    plain = train(df, _header(NOMINAL), learner("decision_tree_classifier", max_depth=1))
+    tilted = train(df, _header(NOMINAL), learner("decision_tree_classifier", max_depth=1, priors=[0.95, 0.05]))
+
+    def share(m):
+        return m.predict(df).select(F.avg(F.element_at(P, 1))).first()[0]
+
+    assert share(tilted) > share(plain)

@@ -75,3 +75,18 @@ def test_memberships_sum_to_one(spark, small):
     for r in out:
         assert r["s"] == pytest.approx(1.0, abs=1e-9)
         assert r["memberships"][r["cluster"]] == r["max_membership"]
+
+
+def test_centres_keep_learning(spark):
+    rows = [(i, float(i % 2) * 10 + 0.01 * i) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, x double")
+    scaling, model = mining.fit_kmeans(df, ["x"], 2, 1)
+    start = mining.centres_of(scaling, model, df)
+    batch = spark.createDataFrame([(100, 10.0), (101, 10.0)], "id long, x double")
+    after = mining.update_centres(start, batch)
+    assert sum(after.counts) == 42
+    moved = [i for i in range(2) if after.counts[i] != start.counts[i]]
+    assert len(moved) == 1
+    i = moved[0]
+    want = (start.centres[i][0] * start.counts[i] + 2 * (10.0 - scaling.low[0]) / (scaling.high[0] - scaling.low[0])) / (start.counts[i] + 2)
+    assert after.centres[i][0] == pytest.approx(want)

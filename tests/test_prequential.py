@@ -15,7 +15,7 @@ from augury.plans.risk import labelled_frame
 
 
 def sequential_predictions(rows, header):
-    """Reference: plain Python, one row at a time."""
+    """The same pass in plain Python, one row at a time."""
     k = len(header.class_domain)
     stats = {"cc": np.zeros(k)}
     for a in header.features:
