@@ -57,11 +57,13 @@ def train_models_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     table, a row per site.
     """
     labelled, header, _ = labelled_frame(spark, data_dir, RISK)
-    labelled = labelled.filter(F.col("site").isNotNull())
-    metrics = _group_holdout_metrics(labelled, header, ["site"])
+    labelled = labelled.filter(F.col("site").isNotNull()).persist()
+    folder = run_dir(spark, "models_per_site")
     final = grouped.fit_group_models(labelled, header, ["site"])
-    save_model_table(_model_table(final, header, ["site"]), f"{run_dir(spark, 'models_per_site')}/models")
-    return metrics
+    save_model_table(_model_table(final, header, ["site"]), f"{folder}/models")
+    _group_holdout_metrics(labelled, header, ["site"]).write.parquet(f"{folder}/metrics")
+    labelled.unpersist()
+    return spark.read.parquet(f"{folder}/metrics")
 
 
 def train_models_per_batch(spark: SparkSession, data_dir: str, batch_size: int = 100000) -> DataFrame:
@@ -75,11 +77,13 @@ def train_models_per_batch(spark: SparkSession, data_dir: str, batch_size: int =
     header = build_header(obs, specs, RISK)
     batched = assign_batches(obs, batch_size, ["loaded_at", "obs_id"])
     enc = encode(batched, header, keep=["obs_id", "batch_no"]).withColumnRenamed(RISK, Y)
-    labelled = enc.filter(F.col(Y).isNotNull())
-    metrics = _group_holdout_metrics(labelled, header, ["batch_no"])
+    labelled = enc.filter(F.col(Y).isNotNull()).persist()
+    folder = run_dir(spark, "models_per_batch")
     final = grouped.fit_group_models(labelled, header, ["batch_no"])
-    save_model_table(_model_table(final, header, ["batch_no"]), f"{run_dir(spark, 'models_per_batch')}/models")
-    return metrics
+    save_model_table(_model_table(final, header, ["batch_no"]), f"{folder}/models")
+    _group_holdout_metrics(labelled, header, ["batch_no"]).write.parquet(f"{folder}/metrics")
+    labelled.unpersist()
+    return spark.read.parquet(f"{folder}/metrics")
 
 
 def models_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
