@@ -109,3 +109,64 @@ def fit_text_vectorizer(
         counts = term_counts_model(vocab, "__terms", "__tf", binary).transform(staged)
         vec.idf_model = IDF(inputCol="__tf", outputCol=out).fit(counts)
     return vec
+
+
+def fold_multinomial_scores(
+    docs: DataFrame, id_col: str, tokens_col: str, label_col: str, fold_col: str, k: int, n_folds: int,
+    vocab_size: int = 1000, smoothing: float = 1.0,
+) -> DataFrame:
+    """Out-of-fold class distributions of multinomial naive Bayes, every fold in one pass.
+
+    For fold f the vocabulary is the ``vocab_size`` terms in the most
+    documents of the other folds (ties by term) and the model is fitted on
+    the other folds, exactly as separate fits would do; both come from totals
+    minus the fold's own counts, so there is one aggregation per statistic
+    instead of a fit per fold.  Returns (id, fold, label, ``__p``).
+    """
+    from pyspark.sql import Window
+
+    from augury.functions.vectors import softmax_k
+
+    lam = float(smoothing)
+    tf = docs.select(id_col, fold_col, label_col, F.explode(tokens_col).alias("term")).groupBy(
+        id_col, fold_col, label_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    per_fold = tf.groupBy(fold_col, "term").agg(
+        F.count(F.lit(1)).alias("df_f"),
+        *[F.sum(F.when(F.col(label_col) == c, F.col("tf")).otherwise(0)).alias(f"t{c}_f") for c in range(k)],
+    )
+    totals = per_fold.groupBy("term").agg(
+        F.sum("df_f").alias("df_all"), *[F.sum(f"t{c}_f").alias(f"t{c}_all") for c in range(k)]
+    )
+    # every (fold, term) pair: a term absent from fold f trains with all its counts
+    grid = totals.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_folds))).alias(fold_col))
+    train = grid.join(per_fold, [fold_col, "term"], "left").select(
+        fold_col, "term", (F.col("df_all") - F.coalesce("df_f", F.lit(0))).alias("df_train"),
+        *[(F.col(f"t{c}_all") - F.coalesce(f"t{c}_f", F.lit(0))).alias(f"n{c}") for c in range(k)],
+    ).filter(F.col("df_train") > 0)
+    ranked = train.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(fold_col).orderBy(F.desc("df_train"), F.asc("term"))))
+    vocab = ranked.filter(F.col("__r") <= vocab_size)
+    sizes = vocab.groupBy(fold_col).agg(F.count(F.lit(1)).alias("__v"),
+                                        *[F.sum(f"n{c}").alias(f"tot{c}") for c in range(k)])
+    theta = vocab.join(sizes, fold_col).select(
+        fold_col, "term",
+        *[(F.log(F.col(f"n{c}") + lam) - F.log(F.col(f"tot{c}") + lam * F.col("__v"))).alias(f"th{c}")
+          for c in range(k)],
+    )
+    doc_counts = docs.groupBy(fold_col).agg(*[F.count_if(F.col(label_col) == c).alias(f"d{c}") for c in range(k)])
+    all_counts = doc_counts.agg(*[F.sum(f"d{c}").alias(f"all{c}") for c in range(k)]).first()
+    n_all = sum(all_counts[f"all{c}"] for c in range(k))
+    priors = doc_counts.select(
+        fold_col,
+        *[(F.log(F.lit(all_counts[f"all{c}"]) - F.col(f"d{c}") + lam)
+           - F.log(F.lit(n_all) - sum((F.col(f"d{j}") for j in range(k)), F.lit(0)) + k * lam)).alias(f"pi{c}")
+          for c in range(k)],
+    )
+    # the parameter table has at most folds x vocab_size rows, so it is broadcast to the term counts
+    sums = tf.join(F.broadcast(theta), [fold_col, "term"]).groupBy(id_col, fold_col).agg(
+        *[F.sum(F.col("tf") * F.col(f"th{c}")).alias(f"s{c}") for c in range(k)])
+    scored = docs.select(id_col, fold_col, label_col).join(sums, [id_col, fold_col], "left").join(
+        F.broadcast(priors), fold_col)
+    raw = F.array(*[F.col(f"pi{c}") + F.coalesce(F.col(f"s{c}"), F.lit(0.0)) for c in range(k)])
+    return scored.withColumn("__raw", raw).select(id_col, fold_col, label_col,
+                                                  softmax_k(F.col("__raw"), k).alias("__p"))

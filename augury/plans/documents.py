@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from augury.operators.metrics import P, Y, classification_metrics, curve_areas, per_class_from_confusion
 from augury.operators.sampling import assign_folds, percentage_split
-from augury.operators.text import fit_vocabulary, term_counts_model, term_rows, with_tokens
+from augury.operators.text import fit_vocabulary, fold_multinomial_scores, term_counts_model, term_rows, with_tokens
 from augury.sources.tables import read_table
 
 SPLIT_MODE = "percentage_split 66% seed 1"
@@ -110,20 +110,10 @@ def toxicity_fold_scores(spark: SparkSession, data_dir: str, k: int = 10, seed:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     rows = docs.join(labels, "doc_id").filter(F.col("text").isNotNull() & F.col("toxic").isNotNull())
     rows = rows.select("doc_id", "text", F.col("toxic").cast("int").alias(Y))
-    folds = with_tokens(assign_folds(rows, ["doc_id"], k, seed, stratify=Y, unique=True), "text").drop("text").persist()
-    parts = []
-    for f in range(1, k + 1):
-        train = folds.filter(F.col("fold") != f)
-        test = folds.filter(F.col("fold") == f)
-        vectoriser = term_counts_model(fit_vocabulary(train, "__tokens", vocab_size), "__tokens")
-        nb = NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol=Y, featuresCol="features")
-        model = nb.fit(vectoriser.transform(train).select(F.col(Y).cast("double").alias(Y), "features"))
-        scored = model.transform(vectoriser.transform(test)).withColumn(P, vector_to_array(F.col("probability")))
-        parts.append(scored.select(Y, P))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folds = with_tokens(assign_folds(rows, ["doc_id"], k, seed, stratify=Y, unique=True), "text").drop("text")
+    folds = folds.withColumn("__tokens", F.coalesce("__tokens", F.array().cast("array<string>"))).persist()
+    scored = fold_multinomial_scores(folds, "doc_id", "__tokens", Y, "fold", 2, k, vocab_size)
+    return scored.select(Y, P)
 
 
 def document_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
