@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from augury.functions.hashing import uniform
@@ -81,18 +81,58 @@ def _all_not_null(cols: Sequence[str]):
     return cond
 
 
+def _tuple_le(cols: Sequence[str], bound: Sequence) -> Column:
+    """Lexicographic ``(cols) <= bound``."""
+    cond = F.col(cols[-1]) <= F.lit(bound[-1])
+    for c, b in zip(reversed(cols[:-1]), reversed(bound[:-1])):
+        cond = (F.col(c) < F.lit(b)) | ((F.col(c) == F.lit(b)) & cond)
+    return cond
+
+
+def kth_in_order(hashed: DataFrame, id_cols: Sequence[str], k: int, n_rows: int) -> list | None:
+    """The (u, ids, copy) key of the k-th row (1-based) in hash order, without moving whole rows.
+
+    Bucket counts (one small row per bucket) locate the bucket holding the
+    k-th row; only that bucket's keys are ranked, and one key comes back.
+    """
+    if k <= 0:
+        return None
+    keys = [U, *id_cols, OCCURRENCE]
+    nb = bucket_count(hashed, n_rows)
+    narrow = hashed.select(*keys, hash_bucket(F.col(U), nb).alias("__b"))
+    counts = sorted((r["__b"], r["count"]) for r in narrow.groupBy("__b").count().collect())
+    before = 0
+    for b, c in counts:
+        if before + c >= k:
+            ordered = narrow.filter(F.col("__b") == b).withColumn(
+                "__r", F.row_number().over(Window.partitionBy("__b").orderBy(*keys)))
+            row = ordered.filter(F.col("__r") == k - before).first()
+            return [row[c] for c in keys]
+        before += c
+    return None
+
+
 def percentage_split(
     df: DataFrame, id_cols: Sequence[str], percent: float = 66, seed: int = 1, n_rows: int | None = None,
     out: str = "split", unique: bool = False,
 ) -> DataFrame:
-    """Mark the first ``floor(n * percent / 100)`` rows of a seeded shuffle 'train', the rest 'test'."""
+    """Mark the first ``floor(n * percent / 100)`` rows of a seeded shuffle 'train', the rest 'test'.
+
+    The cut-off key is found from bucket counts and one bucket's ranks; every
+    row is then marked by comparing its own key, so rows are not shuffled.
+    """
     if n_rows is None:
         n_rows = df.count()
     n_train = (n_rows * int(round(percent * 1000))) // 100_000
-    r = hash_rank(df, id_cols, seed, SALT_SPLIT, n_rows=n_rows, unique=unique)
-    return r.withColumn(out, F.when(F.col("__rank") < n_train, "train").otherwise("test")).drop(
-        "__rank", U, OCCURRENCE
-    )
+    hashed = with_uniform(df, id_cols, seed, SALT_SPLIT, unique)
+    if n_train <= 0:
+        flag = F.lit("test")
+    elif n_train >= n_rows:
+        flag = F.lit("train")
+    else:
+        bound = kth_in_order(hashed, id_cols, n_train, n_rows)
+        flag = F.when(_tuple_le([U, *id_cols, OCCURRENCE], bound), "train").otherwise("test")
+    return hashed.withColumn(out, flag).drop(U, OCCURRENCE)
 
 
 def assign_folds(
