@@ -54,11 +54,19 @@ def hash_rank(
 
 
 def sample_n(df: DataFrame, n: int, id_cols: Sequence[str], seed: int = 1) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement; 0 means all rows."""
+    """Exactly ``min(n, rows)`` rows drawn uniformly without replacement; 0 means all rows.
+
+    The rows are those up to the n-th key in hash order; the key is found
+    from bucket counts, so the sample is a filter and rows are not shuffled.
+    """
     if n == 0:
         return df
-    r = hash_rank(df, id_cols, seed, SALT_SAMPLE)
-    return r.filter(F.col("__rank") < n).drop("__rank", U, OCCURRENCE)
+    hashed = with_uniform(df, id_cols, seed, SALT_SAMPLE)
+    n_rows = hashed.count()
+    if n >= n_rows:
+        return hashed.drop(U, OCCURRENCE)
+    bound = kth_in_order(hashed, id_cols, n, n_rows)
+    return hashed.filter(_tuple_le([U, *id_cols, OCCURRENCE], bound)).drop(U, OCCURRENCE)
 
 
 def sample_n_per_group(
