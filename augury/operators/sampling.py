@@ -211,8 +211,13 @@ def bootstrap(
     if not replace:
         if percent > 100:
             raise ValueError("without replacement the percentage cannot exceed 100")
-        r = hash_rank(df, id_cols, seed, SALT_RESAMPLE, n_rows=n_rows)
-        return r.filter(F.col("__rank") < m).drop("__rank", U, OCCURRENCE)
+        hashed = with_uniform(df, id_cols, seed, SALT_RESAMPLE)
+        if m >= n_rows:
+            return hashed.drop(U, OCCURRENCE)
+        if m == 0:
+            return hashed.limit(0).drop(U, OCCURRENCE)
+        bound = kth_in_order(hashed, id_cols, m, n_rows)
+        return hashed.filter(_tuple_le([U, *id_cols, OCCURRENCE], bound)).drop(U, OCCURRENCE)
     if m == 0 or n_rows == 0:
         return df.limit(0)
     spark = df.sparkSession
