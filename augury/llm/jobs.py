@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.llm import byte_bpe, decontamination, language_id, licenses, sharding, toxicity
+from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, sharding, toxicity
 from augury.sources.tables import read_table
 
 TOXICITY_CATEGORIES = {"low_quality": F.expr("quality = 0"), "toxic": F.expr("toxic = 1")}
@@ -34,6 +34,11 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by 0.8 or more: class and number of similar documents."""
+    return near_duplicates.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again: token counts, and digests of the ids and of the decoded bytes."""
     tokens = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), decode=True)
