@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, sharding, toxicity
+from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, neighbours, repeats, sharding, toxicity
 from augury.sources.tables import read_table
 
 TOXICITY_CATEGORIES = {"low_quality": F.expr("quality = 0"), "toxic": F.expr("toxic = 1")}
@@ -62,3 +62,22 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs elsewhere too: sizes, and a digest of what stays."""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return kept.select("doc_id", "kept", F.size("removed").cast("long").alias("n_spans"), removed.alias("n_removed")).select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        _hex_of(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)

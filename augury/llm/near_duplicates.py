@@ -195,7 +195,7 @@ def similarity_classes(
     hashed = texts.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     members = groups.join(reps.drop("prefixes"), "rep").join(hashed, same).select("root", "rep", "copies", "text")
-    members.write.parquet(f"{folder}/members")
+    members.dropDuplicates(["rep"]).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)
     sizes = members.groupBy("root").agg(F.ceil(blocks).cast("int").alias("blocks"))
