@@ -50,3 +50,38 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
+
+
+def filter_texts(df: DataFrame, text_col: str, keep: Callable[[list[str]], list[bool]]) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose text ``keep`` says yes to; null counts as empty."""
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            yield batch.filter(pa.array(keep(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def change_texts(df: DataFrame, text_col: str, change: Callable[[list[str]], list[str]]) -> DataFrame:
+    """``df`` with its texts changed; null texts stay null."""
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).to_pylist()
+            new = [None if t is None else n for t, n in zip(texts, change([t or "" for t in texts]))]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.field(at).type))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def drawn(rows: DataFrame, key: str, n: int, most: int) -> DataFrame:
+    """At most ``most`` different rows out of ``n``, by a hash of column ``key``: the same rows give the same sample.
+
+    A few more than wanted pass the first filter, so that only those are sorted.
+    """
+    draw = F.pmod(F.xxhash64(key, F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
+    few = rows.where(draw < min(1.0, (1.2 * most + 50) / max(n, 1))).distinct()
+    return few.orderBy(draw, key).limit(most)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import ahocorasick
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from augury.llm.batches import id_and_text, map_texts
+from augury.llm.batches import filter_texts, id_and_text, map_texts
 
 # Characters of items that one automaton holds; more items are searched for in further passes.
 BLOCK_CHARS = 1_000_000
@@ -73,6 +74,8 @@ class Items:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item_id, start, end, distance) of the closest match of each item that occurs."""
+        if not self.items:
+            return []
         text = canonical(text)
         starts: dict[int, set[int]] = defaultdict(set)
         for at, places in self.automaton.iter(text):
@@ -101,6 +104,17 @@ def _block(items: tuple[tuple[int, str], ...], error_rate: float) -> Items:
     return Items(items, error_rate)
 
 
+def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The items with a text, in blocks of about BLOCK_CHARS characters; at least one block."""
+    known = items.select(items[id_col].cast("long").alias("item_id"), items[text_col].alias("text"))
+    known = known.where(F.length("text") > 0)
+    total = known.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    blocks = max(1, math.ceil(total / BLOCK_CHARS))
+    for block in range(blocks):
+        own = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield tuple((r.item_id, canonical(r.text)) for r in own.orderBy("item_id", "text").collect())
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -117,23 +131,32 @@ def find_items(
     Case and kinds of white space don't count.  Null or empty texts and items
     match nothing; repeated documents and items each get their rows.
     """
-    known = items.select(items[item_id_col].cast("long").alias("item_id"), items[item_text_col].alias("text"))
-    known = known.where(F.length("text") > 0)
-    total = known.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / BLOCK_CHARS))
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, start long, end long, distance long"
     fields = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "start", "end", "distance")])
 
-    def searched(block: int) -> DataFrame:
-        own = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        held = tuple((r.item_id, canonical(r.text)) for r in own.orderBy("item_id", "text").toLocalIterator())
-
+    def searched(held: tuple[tuple[int, str], ...]) -> DataFrame:
         def run(ids: list, batch: list[str]) -> list[list]:
             search = _block(held, error_rate)
-            found = [(i, *hit) for i, t in zip(ids, batch) for hit in (search.find(t) if held else ())]
+            found = [(i, *hit) for i, t in zip(ids, batch) for hit in search.find(t)]
             return [list(c) for c in zip(*found)] or [[] for _ in fields]
 
         return map_texts(texts, run, schema, fields)
 
-    return reduce(DataFrame.unionByName, map(searched, range(blocks)))
+    return reduce(DataFrame.unionByName, map(searched, _blocks(items, item_id_col, item_text_col)))
+
+
+def remove_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = 0.05,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` that contain none of the items, unchanged."""
+
+    def without(rows: DataFrame, held: tuple[tuple[int, str], ...]) -> DataFrame:
+        return filter_texts(rows, text_col, lambda texts: [not _block(held, error_rate).find(t) for t in texts])
+
+    return reduce(without, _blocks(items, item_id_col, item_text_col), docs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, neighbours, repeats, sharding, toxicity
+from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, neighbours, personal_data, repeats, sharding, toxicity
 from augury.sources.tables import read_table
 
 TOXICITY_CATEGORIES = {"low_quality": F.expr("quality = 0"), "toxic": F.expr("toxic = 1")}
@@ -81,3 +81,18 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest embeddings of every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail, IP, card and phone numbers in all documents: counts and a digest of the usual forms, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_spans(docs, personal_data.train(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts, _hex_of(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))

@@ -219,3 +219,13 @@ def similarity_classes(
     return signed.join(by_set, "digest", "left").select(
         "doc_id", F.coalesce("class_low", "doc_id").alias("class_id"), F.coalesce("near", F.lit(0)).cast("long").alias("links")
     )
+
+
+def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that have a similar document of smaller id in their class.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    classes = similarity_classes(docs, threshold, id_col=id_col, text_col=text_col)
+    extra = classes.where("doc_id != class_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    return docs.join(extra, docs[id_col] == extra["extra_id"], "left_anti")

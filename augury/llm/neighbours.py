@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from augury.llm.batches import drawn
 from augury.session import run_dir
 
 TREES = 3
@@ -186,7 +187,7 @@ def nearest(
     rows.select("id", "vector").withColumn("copy", order).where(F.col("copy") <= k + 1).drop("copy").write.parquet(path)
     filed = spark.read.parquet(path)
     n = filed.count()
-    sample = np.array([r.vector for r in filed.orderBy(F.xxhash64("id"), "id").limit(max_sample).collect()], float)
+    sample = np.array([r.vector for r in drawn(filed, "id", n, max_sample).collect()], float)
 
     rng = np.random.default_rng(11)
     wanted = min(max(8, n // LEAF_ROWS), max(1, len(sample) // LEAST_SAMPLE_LEAF))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from augury.llm.batches import id_and_text, map_texts
+from augury.llm.batches import filter_texts, id_and_text, map_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNING = 4
@@ -156,3 +156,9 @@ def classify(docs: DataFrame, chain: list[Link], id_col: str = "doc_id", text_co
     fields = pa.schema([("doc_id", pa.int64()), *((n, pa.float64()) for n in names)])
     schema = ", ".join(["doc_id long", *(f"`{n}` double" for n in names)])
     return map_texts(id_and_text(docs, id_col, text_col), run, schema, fields)
+
+
+def remove_toxic(docs: DataFrame, chain: list[Link], category: str, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows whose probability of ``category`` is at most ``limit``, unchanged; texts without words stay."""
+    at = [link.category for link in chain].index(category)
+    return filter_texts(docs, text_col, lambda texts: [not t or predict(t, chain)[at] <= limit for t in texts])
