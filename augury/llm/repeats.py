@@ -112,15 +112,15 @@ def _pieces(wanted: DataFrame, length: int, shards: int) -> DataFrame:
     def run(batches):
         last = None
         for batch in batches:
-            for doc_id, text_hash, text, own in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text_hash, text, own in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if last == (doc_id, text_hash):
                     continue  # a repeated row; its segments are there
                 last, data = (doc_id, text_hash), text.encode()
                 rows = [(shard, doc_id, text_hash, *rest) for s in own for shard, *rest in cut(data, s)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], schema=fields)
 
-    rows = wanted.select(*DOC, "text", "segments")
-    return rows.mapInArrow(run, "shard long, doc_id long, text_hash long, start int, known boolean, piece binary")
+    # With the unused id, the texts have the columns of the last join, and Spark shuffles them only once for both.
+    return wanted.select("id", *DOC, "text", "segments").mapInArrow(run, "shard long, doc_id long, text_hash long, start int, known boolean, piece binary")
 
 
 def _repeated_in_shard(length: int):
