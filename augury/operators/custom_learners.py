@@ -37,19 +37,22 @@ from augury.session import ensure_checkpoint_dir
 
 X = "__x"
 CHECKPOINT_EVERY = 10
-# Partial histogram cells the driver may add up itself (tasks x possible cells); above it a groupBy sums them.
-DRIVER_SUM_CELLS = 2_000_000
-
-
-def _n_shards(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
+# Rows per shard, and the fewest shards; neither depends on the machines at hand.
+SHARD_ROWS = 100_000
+LEAST_SHARDS = 8
 
 
 def stage_training(encoded: DataFrame, header: Header, prep: Prep) -> DataFrame:
-    """Labelled rows as (``__x`` feature array, ``__y``), sharded and cached."""
+    """Labelled rows as (``__x`` feature array, ``__y``), sharded and cached.
+
+    A hash of the row decides its shard and its place in it, so training gives the
+    same result on any number of cores.
+    """
     rows = encoded.filter(F.col(Y).isNotNull()).select(feature_array(header, prep).alias(X),
                                                        F.col(Y).cast("double").alias(Y))
-    return rows.repartition(_n_shards(encoded.sparkSession)).persist()
+    shards = max(LEAST_SHARDS, math.ceil(rows.count() / SHARD_ROWS))
+    place = F.xxhash64(F.to_json(X), Y)
+    return rows.withColumn("__place", place).repartition(shards, "__place").sortWithinPartitions("__place").drop("__place").persist()
 
 
 def _features_array(header: Header, prep: Prep):
@@ -350,7 +353,6 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
             yield pd.DataFrame({"__bins": list(b), Y: y, "__m": list(margins_of(earlier, b, base))})
 
     state = staged.mapInPandas(add_binned, f"__bins array<int>, {Y} double, __m array<double>").persist()
-    shards = state.rdd.getNumPartitions()
     trees: list[list[dict]] = []
     pending: list[list[dict]] = []
     with _NoAdaptive(spark):
@@ -362,6 +364,7 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
 
                 def hist(batches: Iterator[pd.DataFrame], frozen=frozen) -> Iterator[pd.DataFrame]:
                     st = json.loads(frozen)
+                    cells = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
                     for pdf in batches:
                         if len(pdf) == 0:
                             continue
@@ -376,18 +379,14 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
                                 keys.append(((c * (2 ** 31) + node) * binned.shape[1] + j) * n_bins + binned[:, j])
                                 gs.append(g[:, c])
                                 hs.append(h[:, c])
-                        # partial aggregation inside the task: one row per non-empty histogram cell
-                        uniq, inv = np.unique(np.concatenate(keys), return_inverse=True)
-                        yield pd.DataFrame({"key": uniq, "g": np.bincount(inv, weights=np.concatenate(gs)),
-                                            "h": np.bincount(inv, weights=np.concatenate(hs))})
+                        # all batches of a task add up to one row per non-empty histogram cell
+                        uniq, inv = np.unique(np.concatenate([cells[0], *keys]), return_inverse=True)
+                        cells = (uniq, np.bincount(inv, weights=np.concatenate([cells[1], *gs])),
+                                 np.bincount(inv, weights=np.concatenate([cells[2], *hs])))
+                    yield pd.DataFrame(dict(zip(["key", "g", "h"], cells)))
 
                 partial = state.mapInPandas(hist, "key long, g double, h double")
-                bound = shards * n_out * (2 ** level) * n_features * n_bins
-                if bound <= DRIVER_SUM_CELLS:
-                    # at most `bound` partial cells exist: add them up on the driver, no shuffle
-                    cells = _sum_cells(partial.collect())
-                else:
-                    cells = partial.groupBy("key").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
+                cells = partial.groupBy("key").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
                 if not _grow(round_trees, active, cells, n_features, n_bins, s, level == s.depth - 1):
                     break
             trees.append(round_trees)
@@ -410,16 +409,6 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
     return {"edges": edges, "base": base.tolist(), "trees": earlier + trees, "classify": classify, "k": k}
 
 
-def _sum_cells(rows) -> list[dict]:
-    """Add up partial histogram cells with the same key."""
-    acc: dict[int, list[float]] = {}
-    for r in rows:
-        cur = acc.setdefault(int(r["key"]), [0.0, 0.0])
-        cur[0] += r["g"]
-        cur[1] += r["h"]
-    return [{"key": k, "g": g, "h": h} for k, (g, h) in acc.items()]
-
-
 def _grow(round_trees, active, cells, n_features, n_bins, s: BoostSettings, last: bool) -> bool:
     """Split every active node at its best gain (or make it a leaf) from the level's histograms.
 

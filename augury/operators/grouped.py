@@ -41,9 +41,16 @@ def split_per_group(
     )
 
 
-def fit_group_models(encoded: DataFrame, header: Header, group_cols: Sequence[str]) -> DataFrame:
-    """Naive Bayes statistics per group from its labelled rows (one aggregation)."""
-    return nb.fit_statistics(encoded.filter(F.col(Y).isNotNull()), header, group_cols)
+def fit_group_models(
+    encoded: DataFrame, header: Header, group_cols: Sequence[str], seen: DataFrame | None = None
+) -> DataFrame:
+    """Naive Bayes statistics per group from its labelled rows (one aggregation).
+
+    ``seen`` holds the values that each group has (:func:`naive_bayes.seen_values`);
+    with it, a group's model doesn't depend on the values of others.
+    """
+    models = nb.fit_statistics(encoded.filter(F.col(Y).isNotNull()), header, group_cols)
+    return models if seen is None else models.join(seen, list(group_cols))
 
 
 def score_with_group_models(
@@ -65,7 +72,7 @@ def score_with_group_models(
 
 def holdout_scores_per_group(
     labelled: DataFrame, header: Header, group_cols: Sequence[str], id_cols: Sequence[str],
-    percent: float = 66, seed: int = 1,
+    percent: float = 66, seed: int = 1, seen: DataFrame | None = None,
 ) -> DataFrame:
     """Hold-out scores of every group's own model; priors from all the group's labelled rows.
 
@@ -75,7 +82,7 @@ def holdout_scores_per_group(
     split = split_per_group(labelled, id_cols, group_cols, percent, seed).persist()
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    models = fit_group_models(train, header, group_cols)
+    models = fit_group_models(train, header, group_cols, seen)
     scored = score_with_group_models(test, models, header, group_cols, how="left")
     # a group whose training part is empty still scores with an empty model
     k = len(header.class_domain)

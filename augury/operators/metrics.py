@@ -163,14 +163,14 @@ def confusion_long(metrics: DataFrame, domain: Sequence[str], group_cols: Sequen
     return metrics.select(*group_cols, F.explode(F.array(*cells)).alias("c")).select(*group_cols, "c.*")
 
 
-def _class_score_counts(scored: DataFrame, k: int, group_cols: Sequence[str], decimals: int) -> DataFrame:
+def _class_score_counts(scored: DataFrame, k: int, group_cols: Sequence[str]) -> DataFrame:
     """(group, class, score, positives, negatives) over rows with a known class."""
     kept = scored.filter(F.col(Y).isNotNull()).withColumn(P, clean_probabilities(F.col(P)))
     per_class = kept.select(
         *group_cols,
         F.col(Y),
         F.posexplode(F.col(P)).alias("__class", "__score"),
-    ).withColumn("__score", F.round(F.col("__score"), decimals))
+    )
     return per_class.groupBy(*group_cols, "__class", "__score").agg(
         F.count_if(F.col(Y) == F.col("__class")).cast("double").alias("__pos"),
         F.count_if(F.col(Y) != F.col("__class")).cast("double").alias("__neg"),
@@ -195,10 +195,13 @@ def _before(counts: DataFrame, keys: Sequence[str], value: str, sums: Sequence[s
     return j.drop("__bucket", *[f"{s}_off" for s in sums])
 
 
-def curve_areas(scored: DataFrame, domain: Sequence[str], group_cols: Sequence[str] = (), decimals: int = 10) -> DataFrame:
-    """Per class one-vs-rest ROC area (ties count one half) and precision-recall area."""
+def curve_areas(scored: DataFrame, domain: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Per class one-vs-rest ROC area (ties count one half) and precision-recall area.
+
+    Without groups every class has a row, with null areas where they aren't defined.
+    """
     k = len(domain)
-    counts = _class_score_counts(scored, k, group_cols, decimals)
+    counts = _class_score_counts(scored, k, group_cols)
     keys = [*group_cols, "__class"]
     run = _before(counts, keys, "__score", ["__pos", "__neg"])
     totals = counts.groupBy(*keys).agg(F.sum("__pos").alias("P"), F.sum("__neg").alias("N"))
@@ -210,6 +213,8 @@ def curve_areas(scored: DataFrame, domain: Sequence[str], group_cols: Sequence[s
     areas = x.groupBy(*keys).agg(
         F.sum(roc_part).alias("__roc"), F.sum(prc_part).alias("__prc"), F.first("P").alias("P"), F.first("N").alias("N")
     )
+    if not group_cols:
+        areas = scored.sparkSession.range(k).select(F.col("id").cast("int").alias("__class")).join(areas, "__class", "left")
     names = F.array(*[F.lit(v) for v in domain])
     return areas.select(
         *group_cols,

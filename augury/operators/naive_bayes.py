@@ -94,9 +94,25 @@ def add_statistics(a: dict, b: dict, header: Header) -> dict:
     return {c: [x + y for x, y in zip(a[c], b[c])] for c in stat_columns(header)}
 
 
-def scoring_params(header: Header, ref: Callable[[str], Column]) -> list[Column]:
+def seen_values(encoded: DataFrame, header: Header, group_cols: Sequence[str], declared: Sequence[str] = ()) -> DataFrame:
+    """``<feature>__seen`` per group: 1 for each domain value that its rows hold, labelled or not.
+
+    The domains of ``declared`` features hold for every group, so they get no column.
+    """
+    aggs = [
+        F.array(*[F.max(F.when(F.col(a.name) == float(j), 1.0).otherwise(0.0)) for j in range(len(a.domain))]).alias(f"{a.name}__seen")
+        for a in header.features
+        if a.kind == NOMINAL and a.domain and a.name not in declared
+    ]
+    return encoded.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__rows"), *aggs).drop("__rows")
+
+
+def scoring_params(header: Header, ref: Callable[[str], Column], seen: Sequence[str] = ()) -> list[Column]:
     """Per-model derived arrays: log priors, per-class means and deviations, nominal log-probabilities.
 
+    Features in ``seen`` have a ``__seen`` array: the other values aren't in this
+    model's domain, so they don't count in the smoothing and are missing in scoring.
+
     Computed once per model (a row of the model table), so scoring a row is
     only array look-ups.
     """
@@ -110,11 +126,14 @@ def scoring_params(header: Header, ref: Callable[[str], Column]) -> list[Column]
             if v == 0:
                 continue
             cnts = ref(f"{a.name}__counts")
+            own = ref(f"{a.name}__seen") if a.name in seen else None
+            size = F.lit(float(v)) if own is None else F.aggregate(own, F.lit(0.0), lambda acc, z: acc + z)
             logs = []
             for c in range(k):
                 n_gc = F.aggregate(F.slice(cnts, c * v + 1, v), F.lit(0.0), lambda acc, z: acc + z)
                 for j in range(v):
-                    logs.append(F.log((F.element_at(cnts, c * v + j + 1) + 1.0) / (n_gc + float(v))))
+                    log = F.log((F.element_at(cnts, c * v + j + 1) + 1.0) / (n_gc + size))
+                    logs.append(log if own is None else F.when(F.element_at(own, j + 1) > 0, log))
             out.append(F.array(*logs).alias(f"{a.name}__logp"))
         else:
             cnt, s, sq = ref(f"{a.name}__cnt"), ref(f"{a.name}__sum"), ref(f"{a.name}__sq")
@@ -185,7 +204,8 @@ def literal_params(header: Header, stats: dict) -> Callable[[str], Column]:
 
 def with_scoring_params(models: DataFrame, header: Header, group_cols: Sequence[str], prefix: str = "__m_") -> DataFrame:
     """A per-group model table reduced to its scoring parameters, columns prefixed for joining."""
-    params = scoring_params(header, lambda c: F.col(c))
+    seen = [a.name for a in header.features if f"{a.name}__seen" in models.columns]
+    params = scoring_params(header, lambda c: F.col(c), seen)
     staged = models.select(*group_cols, "class_counts", *params)
     return staged.select(
         *[F.col(g).alias(f"{prefix}{g}") for g in group_cols],

@@ -21,7 +21,6 @@ BUCKET = "__bucket"
 
 # Rows per bucket that one task sorts comfortably in memory.
 ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 200_000
 
 
 def bucket_count(df: DataFrame, n_rows: int | None = None) -> int:
@@ -29,7 +28,7 @@ def bucket_count(df: DataFrame, n_rows: int | None = None) -> int:
     if n_rows is None:
         n_rows = df.count()
     parallel = df.sparkSession.sparkContext.defaultParallelism
-    return int(max(parallel, min(MAX_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET))))
+    return int(max(parallel, math.ceil(n_rows / ROWS_PER_BUCKET)))
 
 
 def with_occurrence(df: DataFrame) -> DataFrame:

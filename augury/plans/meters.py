@@ -38,9 +38,11 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and day: load_kwh, its values 1, 2 and 7 calendar days earlier, weekday (1 = Monday) and month."""
     daily = ts.daily_values(_readings(spark, data_dir), SERIES, TIME, ["load_kwh"], id_col=ORDER)
     lagged = ts.calendar_lags(daily, SERIES, TIME, "load_kwh", [1, 2, 7], "lag_")
+    # The day in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(TIME) / 86_400_000_000).cast("int"))
     return lagged.select(
         SERIES, TIME, "load_kwh", "lag_1", "lag_2", "lag_7",
-        (F.weekday(TIME) + 1).alias("day_of_week"), F.month(TIME).alias("month"),
+        (F.weekday(day) + 1).alias("day_of_week"), F.month(day).alias("month"),
     )
 
 

@@ -21,7 +21,7 @@ from augury.operators.metrics import Y, classification_metrics
 from augury.operators.sampling import assign_batches
 from augury.operators.schema import build_header, check_test_schema, encode, read_field_specs
 from augury.plans.evaluation import MIN_ROWS, split_mode, test_set_scores, with_scheme
-from augury.plans.risk import ID_COLS, RISK, labelled_frame
+from augury.plans.risk import ID_COLS, RISK, labelled_frame, observation_frame
 from augury.session import run_dir
 from augury.sources.model_store import load_model, payload_column, save_model, save_model_table
 from augury.sources.tables import read_table
@@ -35,8 +35,12 @@ def _nb_options() -> str:
     return learner(NB).options
 
 
-def _group_holdout_metrics(labelled: DataFrame, header, group_cols: Sequence[str]) -> DataFrame:
-    scored = grouped.holdout_scores_per_group(labelled, header, group_cols, ID_COLS)
+def _declared(specs) -> list[str]:
+    return [s.name for s in specs if s.legal_values is not None]
+
+
+def _group_holdout_metrics(labelled: DataFrame, header, group_cols: Sequence[str], seen: DataFrame) -> DataFrame:
+    scored = grouped.holdout_scores_per_group(labelled, header, group_cols, ID_COLS, seen=seen)
     big = scored.filter(F.col("__n_labelled") >= MIN_ROWS)
     m = classification_metrics(big, len(header.class_domain), group_cols, with_priors=True)
     return with_scheme(m, NB, _nb_options(), split_mode(66, 1), group_cols)
@@ -56,12 +60,14 @@ def train_models_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     site's model is refitted on all its labelled rows and written to one model
     table, a row per site.
     """
-    labelled, header, _ = labelled_frame(spark, data_dir, RISK)
-    labelled = labelled.filter(F.col("site").isNotNull()).persist()
+    rows, header, specs = observation_frame(spark, data_dir, RISK)
+    rows = rows.filter(F.col("site").isNotNull())
+    seen = nb.seen_values(rows, header, ["site"], _declared(specs))
+    labelled = rows.filter(F.col(Y).isNotNull()).persist()
     folder = run_dir(spark, "models_per_site")
     final = grouped.fit_group_models(labelled, header, ["site"])
     save_model_table(_model_table(final, header, ["site"]), f"{folder}/models")
-    _group_holdout_metrics(labelled, header, ["site"]).write.parquet(f"{folder}/metrics")
+    _group_holdout_metrics(labelled, header, ["site"], seen).write.parquet(f"{folder}/metrics")
     labelled.unpersist()
     return spark.read.parquet(f"{folder}/metrics")
 
@@ -77,11 +83,12 @@ def train_models_per_batch(spark: SparkSession, data_dir: str, batch_size: int =
     header = build_header(obs, specs, RISK)
     batched = assign_batches(obs, batch_size, ["loaded_at", "obs_id"])
     enc = encode(batched, header, keep=["obs_id", "batch_no"]).withColumnRenamed(RISK, Y)
+    seen = nb.seen_values(enc, header, ["batch_no"], _declared(specs))
     labelled = enc.filter(F.col(Y).isNotNull()).persist()
     folder = run_dir(spark, "models_per_batch")
     final = grouped.fit_group_models(labelled, header, ["batch_no"])
     save_model_table(_model_table(final, header, ["batch_no"]), f"{folder}/models")
-    _group_holdout_metrics(labelled, header, ["batch_no"]).write.parquet(f"{folder}/metrics")
+    _group_holdout_metrics(labelled, header, ["batch_no"], seen).write.parquet(f"{folder}/metrics")
     labelled.unpersist()
     return spark.read.parquet(f"{folder}/metrics")
 
@@ -159,7 +166,8 @@ def evaluate_per_site_on_holdout(spark: SparkSession, data_dir: str, exclude: Se
     check_test_schema(dict(obs.dtypes), holdout, header)
     enc = encode(obs, header, keep=["obs_id", "site"]).withColumnRenamed(RISK, Y)
     labelled = enc.filter(F.col(Y).isNotNull() & F.col("site").isNotNull())
-    models = grouped.fit_group_models(labelled, header, ["site"])
+    seen = nb.seen_values(enc.filter(F.col("site").isNotNull()), header, ["site"], _declared(specs))
+    models = grouped.fit_group_models(labelled, header, ["site"], seen)
     save_model_table(_model_table(models, header, ["site"]), f"{run_dir(spark, 'site_models')}/models")
     test = encode(holdout, header, keep=["site"]).withColumnRenamed(RISK, Y)
     test = test.filter(F.col(Y).isNotNull() & F.col("site").isNotNull())

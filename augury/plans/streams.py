@@ -15,22 +15,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from augury.functions.vectors import argmax, clean_probabilities
 from augury.operators import grouped
 from augury.operators import naive_bayes as nb
 from augury.operators import timeseries as ts
 from augury.operators.learners import NaiveBayesModel, learner
-from augury.operators.metrics import Y, classification_aggregates, finish_classification, prepare_classified
-from augury.operators.prequential import prequential_scores
+from augury.operators.metrics import P, Y, classification_aggregates, finish_classification, prepare_classified
+from augury.operators.prequential import prequential_scores, stats_dict
 from augury.operators.ranking import bucket_count, range_bucket, ranked
-from augury.operators.schema import build_header, encode, read_field_specs
+from augury.operators.schema import build_header, decode, encode, read_field_specs
 from augury.operators.scoring import score
 from augury.plans import meters
 from augury.plans.risk import RISK
 from augury.plans.scoring import RISK_LEARNER, fit_and_save
-from augury.session import run_dir
+from augury.session import run_dir, stream_dir
 from augury.sources.model_store import load_model
 from augury.sources.tables import read_table
-from augury.streaming.runner import VersionedState, file_stream, latest_per_key, run_to_end, write_batch
+from augury.streaming.runner import VersionedState, file_stream, is_dir, latest_per_key, run_to_end, write_batch
 
 ORDER = ["loaded_at", "obs_id"]
 
@@ -48,9 +49,15 @@ def _encoded_stream(spark: SparkSession, data_dir: str, header, keep=("obs_id",
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests scored as their files arrive with a saved risk model, appended exactly once to a sink table."""
-    folder = run_dir(spark, "stream_score_requests")
-    model = load_model(spark, fit_and_save(spark, data_dir, RISK, RISK_LEARNER, folder))
+    """Requests scored as their files arrive with a saved risk model, appended exactly once to a sink table.
+
+    A later call scores only files that have arrived since, with the same model.
+    """
+    folder = stream_dir(spark, "stream_score_requests", data_dir)
+    path = f"{folder}/{RISK}_{RISK_LEARNER}"
+    if not is_dir(spark, path):
+        fit_and_save(spark, data_dir, RISK, RISK_LEARNER, folder)
+    model = load_model(spark, path)
     scored = score(file_stream(spark, data_dir, "score_requests"), model)
     sink = f"{folder}/sink"
     run_to_end(scored, f"{folder}/checkpoint", lambda df, b: write_batch(df, sink, b))
@@ -271,33 +278,28 @@ def stream_forecast_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations flow through encode -> score with the model so far -> learn, per micro-batch.
+    """Observations flow through encoding, scoring and learning, per micro-batch.
 
-    The scoring stage uses the statistics learned from all earlier
-    micro-batches; the learning stage then adds the batch's labelled rows.
-    Scored rows are appended to a sink; nothing is collected.
+    Each row is scored with what all rows before it have taught, those of its own
+    micro-batch included, and then learned if it has a label.  Scored rows are
+    appended to a sink; only the model's statistics reach the driver.
     """
     folder = run_dir(spark, "stream_run_flow")
     header = _risk_header(spark, data_dir, group_cols=())
-    lrn = learner("naive_bayes_incremental")
     stream = file_stream(spark, data_dir, "observations")
     stats_state = VersionedState(spark, f"{folder}/model")
     sink = f"{folder}/scored"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         previous = stats_state.read(before=batch_id)
-        enc = encode(batch, header, keep=["obs_id", "site"]).withColumnRenamed(RISK, Y)
-        if previous is None:
-            scored_rows = batch.select("obs_id", "site", RISK, F.lit(None).cast("string").alias(f"{RISK}_predicted"))
-        else:
-            stats = {c: [float(v) for v in previous.first()[c]] for c in nb.stat_columns(header)}
-            model = NaiveBayesModel(lrn.name, lrn.params, header, None, {"stats": stats})
-            scored_rows = score(batch.select("obs_id", "site", RISK, *[a.name for a in header.features]), model)
-            scored_rows = scored_rows.select("obs_id", "site", RISK, f"{RISK}_predicted")
-        write_batch(scored_rows, sink, batch_id)
-        fresh = grouped.fit_group_models(enc, header, [])
-        merged = fresh if previous is None else nb.merge_statistics(fresh.unionByName(previous), header)
-        stats_state.write(merged, batch_id)
+        start = None if previous is None else stats_dict(previous.first(), header)
+        enc = encode(batch, header, keep=["site", *ORDER]).withColumnRenamed(RISK, Y)
+        scored, learned = prequential_scores(enc, header, ORDER, start=start)
+        names = header.class_domain
+        risk = decode(F.col(Y), names).alias(RISK)
+        predicted = decode(argmax(clean_probabilities(F.col(P))), names).alias(f"{RISK}_predicted")
+        write_batch(scored.select("obs_id", "site", risk, predicted), sink, batch_id)
+        stats_state.write(learned, batch_id)
 
     run_to_end(stream, f"{folder}/checkpoint", on_batch)
     return spark.read.parquet(sink).drop("batch_id")

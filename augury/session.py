@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,6 +55,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/augury/{job}/{uuid.uuid4().hex}"
 
 
+def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` over ``data_dir``: the same on every call, so that a stream goes on where it stopped."""
+    return f"{shared_dir(spark)}/augury/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

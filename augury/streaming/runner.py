@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, max_files: int = 100) -> DataFrame:
     """Stream table ``name`` of ``folder`` with the schema it has now.
 
     A table stored as a folder of Parquet files streams its files oldest
@@ -32,7 +32,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
