@@ -1,7 +1,7 @@
 """Removing passages that repeat anywhere in a corpus, with distributed suffix arrays.
 
 Every string of ``length`` bytes is dealt out by its anchor, the smallest hash of
-the 16-byte grams in it, so equal strings meet wherever they come from.
+the 32-byte grams in it, so equal strings meet wherever they come from.
 Neighbouring strings mostly share their anchor and travel as one segment.  Most
 anchors occur once in the corpus and are done; equal segments are counted by
 digest.  Only segments that partly agree with others are left.  Their bytes are
@@ -21,7 +21,8 @@ from augury.llm.batches import id_and_text, slices
 from augury.llm.suffix_array import common_prefixes_reach, suffix_array
 from augury.session import run_dir
 
-GRAM = 16
+# Long enough that grams hardly ever repeat by chance, even in text of few syllables.
+GRAM = 32
 SHARD_BYTES = 2_000_000
 # No UTF-8 text holds this byte.
 SEPARATOR = b"\xff"
@@ -29,11 +30,13 @@ DOC = ["doc_id", "text_hash"]
 
 
 def _grams(b: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each position on."""
+    """A hash of the 32 bytes from each position on."""
     x = b.astype(np.uint64)
     for i in (1, 2, 4):
         x = x[:-i] | (x[i:] << np.uint64(8 * i))
-    x = (x[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (x[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    for i, factor in ((8, 0x9E3779B97F4A7C15), (16, 0xC2B2AE3D27D4EB4F)):
+        x = (x ^ (x >> np.uint64(29))) * np.uint64(factor)
+        x = x[:-i] + (x[i:] ^ (x[i:] >> np.uint64(31)))
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
@@ -165,8 +168,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     input row.  Null and empty texts keep nothing and lose nothing.  All copies of a
     repeated row of ``length`` bytes or more lose everything.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"length must be at least {2 * GRAM}")
+    if length < GRAM + 8:
+        raise ValueError(f"length must be at least {GRAM + 8}")
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
     # Id and hash only have to name a text, so rows without an id may share one.
