@@ -386,7 +386,8 @@ def fit_boosted(staged: DataFrame, k: int, classify: bool, s: BoostSettings, n_f
                     yield pd.DataFrame(dict(zip(["key", "g", "h"], cells)))
 
                 partial = state.mapInPandas(hist, "key long, g double, h double")
-                cells = partial.groupBy("key").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
+                # cells are as many at any table size, so few tasks add them up
+                cells = partial.repartition(LEAST_SHARDS, "key").groupBy("key").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
                 if not _grow(round_trees, active, cells, n_features, n_bins, s, level == s.depth - 1):
                     break
             trees.append(round_trees)

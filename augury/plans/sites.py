@@ -39,7 +39,7 @@ def _declared(specs) -> list[str]:
     return [s.name for s in specs if s.legal_values is not None]
 
 
-def _group_holdout_metrics(labelled: DataFrame, header, group_cols: Sequence[str], seen: DataFrame) -> DataFrame:
+def _group_holdout_metrics(labelled: DataFrame, header, group_cols: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
     scored = grouped.holdout_scores_per_group(labelled, header, group_cols, ID_COLS, seen=seen)
     big = scored.filter(F.col("__n_labelled") >= MIN_ROWS)
     m = classification_metrics(big, len(header.class_domain), group_cols, with_priors=True)
