@@ -29,7 +29,10 @@ def test_suffix_array_and_common_prefixes():
 def test_repeated_passages_against_counting(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 3000)  # so that frequent anchors are split
     r, length = random.Random(2), 40
-    prose = lambda n: "".join(r.choice("abcdefgh é\n") for _ in range(n))
+
+    def prose(n):
+        return "".join(r.choice("abcdefgh é\n") for _ in range(n))
+
     shared = [prose(60) for _ in range(4)]
     texts = [None, "", "short", "ab" * 70, prose(300)]
     texts += [prose(r.randint(0, 200)) + r.choice(shared)[r.randint(0, 9) :] + prose(r.randint(0, 90)) for _ in range(80)]
