@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -141,14 +142,99 @@ def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, ridge: float = 1
     return beta, sse / max(n - p, 1)
 
 
-def psi_weights(ar: Sequence[float], lags: Sequence[int], steps: int) -> np.ndarray:
-    """Impulse response of the autoregression: the h-step error is a sum of psi-weighted shocks."""
-    coef = dict(zip(lags, ar))
-    psi = np.zeros(steps)
-    psi[0] = 1.0
-    for j in range(1, steps):
-        psi[j] = sum(coef.get(k, 0.0) * psi[j - k] for k in range(1, j + 1))
-    return psi
+def errors_ahead(
+    y: np.ndarray, overlays: np.ndarray, beta: np.ndarray, lags: Sequence[int], steps: int, mean: float,
+) -> np.ndarray:
+    """Errors of forecasts made 1 to ``steps`` days ahead, (days x steps).
+
+    ``y`` and the rows of ``overlays`` are consecutive days.  A forecast runs as a
+    closed loop from its origin: it knows the values up to there, and its own
+    forecasts after.  NaN where the day has no value or the lags of the first
+    forecast reach back before the first day.
+    """
+    known = np.where(np.isnan(y), mean, y)
+    fixed = beta[0] + overlays @ beta[1 + len(lags):]
+    ahead = np.full((len(y), steps), np.nan)
+    for s in range(1, steps + 1):
+        at = np.arange(s - 1 + max(lags), len(y))
+        if not len(at):
+            break
+        # A day k days earlier is still ahead of the origin if k < s.
+        ahead[at, s - 1] = fixed[at] + sum(b * (ahead[at - k, s - k - 1] if k < s else known[at - k]) for b, k in zip(beta[1:], lags))
+    return ahead - y[:, None]
+
+
+CHUNK_DAYS = 1000
+
+
+def chunked_days(daily: DataFrame, models: DataFrame, series: str, time: str, lags: Sequence[int]) -> DataFrame:
+    """Add ``__chunk``: stretches of days that overlap, so that each error lies whole in one of them.
+
+    A day is repeated in the next stretch if forecasts there start from it.
+    """
+    day = F.floor(F.unix_micros(time) / 86_400_000_000)
+    reach = F.col("__steps") + max(lags) - 1
+    rows = daily.join(models.select(series, "__steps"), series).withColumn("__day", day)
+    first, last = F.floor(F.col("__day") / CHUNK_DAYS), F.floor((F.col("__day") + reach) / CHUNK_DAYS)
+    return rows.withColumn("__chunk", F.explode(F.sequence(first, last)))
+
+
+def squared_errors_ahead(
+    model: pd.DataFrame, rows: pd.DataFrame, *, series: str, targets: Sequence[str], overlays: Sequence[str], lags: Sequence[int],
+) -> pd.DataFrame:
+    """Per target and step ahead, the sum and number of squared errors on the days of one chunk."""
+    out_cols = [series, "target", "step", "sse", "n"]
+    if model.empty or rows.empty:
+        return pd.DataFrame(columns=out_cols)
+    m, out = model.iloc[0], []
+    days = rows.set_index("__day")[[*targets, *overlays]].astype(float).groupby(level=0).mean()
+    days = days.reindex(range(days.index.min(), days.index.max() + 1))
+    over = np.column_stack([days[o].fillna(_number(m[f"{o}__mean"])) for o in overlays]) if overlays else np.zeros((len(days), 0))
+    own = days.index.to_numpy() // CHUNK_DAYS == m["__chunk"]
+    for t in targets:
+        beta = fit_of(m, t, len(lags), len(overlays))
+        if beta.size:
+            e = errors_ahead(days[t].to_numpy(), over, beta, lags, int(m["__steps"]), _number(m[f"{t}__mean"]))[own] ** 2
+            ok = np.isfinite(e)
+            out += [(m[series], t, s + 1, float(e[ok[:, s], s].sum()), int(ok[:, s].sum())) for s in range(e.shape[1]) if ok[:, s].any()]
+    return pd.DataFrame(out, columns=out_cols)
+
+
+def with_error_bounds(
+    models: DataFrame, daily: DataFrame, series: str, time: str, targets: Sequence[str], overlays: Sequence[str], lags: Sequence[int],
+) -> DataFrame:
+    """Add ``<target>__rmse``: a map from the step ahead to the root mean squared error there on history.
+
+    ``models`` has the number of days to forecast in ``__steps``.
+    """
+    rows = chunked_days(daily, models, series, time, lags)
+    # Renamed, so that Spark tells the columns of both sides apart.
+    per_chunk = rows.select(series, "__chunk").distinct().toDF(series, "__chunk").join(models, series)
+    fn = partial(squared_errors_ahead, series=series, targets=targets, overlays=overlays, lags=lags)
+    keys = [series, "__chunk"]
+    errors = per_chunk.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(
+        fn, f"{series} string, target string, step int, sse double, n long"
+    )
+    rmse = errors.groupBy(series, "target", "step").agg(F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"))
+    entry = F.struct("step", "rmse")
+    bounds = rmse.groupBy(series).agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("target") == t, entry))).alias(f"{t}__rmse") for t in targets]
+    )
+    return models.join(bounds, series, "left")
+
+
+def _number(v) -> float:
+    """A value that may be missing; 0 then."""
+    return 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+
+
+def fit_of(m: pd.Series, target: str, n_lags: int, n_overlays: int) -> np.ndarray:
+    """Coefficients of one target from its model row; none if it has too few complete days."""
+    xtx, p = m.get(f"{target}__xtx"), 1 + n_lags + n_overlays
+    if xtx is None or isinstance(xtx, float) or m[f"{target}__n"] is None:
+        return np.array([])
+    return solve(np.asarray(xtx, dtype=float).reshape(p, p), np.asarray(m[f"{target}__xty"], dtype=float),
+                 float(m[f"{target}__yty"]), int(m[f"{target}__n"]))[0]
 
 
 def forecast_group(
@@ -172,16 +258,8 @@ def forecast_group(
             if v is not None and not (isinstance(v, float) and math.isnan(v)):
                 known[t][pd.Timestamp(ts)] = float(v)
     by_day = {pd.Timestamp(ts): r for ts, r in zip(fut[time], fut.to_dict("records"))}
-    fits = {}
-    p = 1 + len(lags) + len(overlays)
-    for t in targets:
-        xtx = m.get(f"{t}__xtx")
-        beta, var = (np.array([]), None)
-        if xtx is not None and not (isinstance(xtx, float)) and m[f"{t}__n"] is not None:
-            beta, var = solve(np.asarray(xtx, dtype=float).reshape(p, p), np.asarray(m[f"{t}__xty"], dtype=float),
-                              float(m[f"{t}__yty"]), int(m[f"{t}__n"]))
-        mean = m[f"{t}__mean"]
-        fits[t] = (beta, var, 0.0 if mean is None or (isinstance(mean, float) and math.isnan(mean)) else float(mean))
+    fits = {t: (fit_of(m, t, len(lags), len(overlays)), _number(m[f"{t}__mean"])) for t in targets}
+    widest = dict.fromkeys(targets, 0.0)
     out = []
     for s in range(1, steps + 1):
         day = pd.Timestamp(last) + pd.Timedelta(days=s)
@@ -196,7 +274,7 @@ def forecast_group(
         for o, v in zip(overlays, [frow.get(o) for o in overlays]):
             rec[o] = None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
         for t in targets:
-            beta, var, mean = fits[t]
+            beta, mean = fits[t]
             if beta.size:
                 x = [1.0] + [known[t].get(day - pd.Timedelta(days=k), mean) for k in lags] + over
                 y = float(np.dot(beta, x))
@@ -206,10 +284,11 @@ def forecast_group(
                 y = mean
             rec[t] = y
             if intervals:
-                if beta.size and var is not None:
-                    psi = psi_weights(beta[1:1 + len(lags)], lags, s)
-                    half = Z_975 * math.sqrt(var * float(np.sum(psi ** 2)))
-                    rec[f"{t}_lower"], rec[f"{t}_upper"] = y - half, y + half
+                rmse = dict(m[f"{t}__rmse"]).get(s) if m[f"{t}__rmse"] is not None else None
+                if rmse is not None:
+                    # Later steps are never taken for surer than earlier ones.
+                    widest[t] = max(widest[t], rmse)
+                    rec[f"{t}_lower"], rec[f"{t}_upper"] = y - Z_975 * widest[t], y + Z_975 * widest[t]
                 else:
                     rec[f"{t}_lower"], rec[f"{t}_upper"] = None, None
         for t in targets:

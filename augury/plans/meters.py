@@ -83,6 +83,10 @@ def forecast_meters(spark: SparkSession, data_dir: str, intervals: bool = False)
         models = models.join(ts.sufficient_statistics(daily, SERIES, TIME, t, LAGS, OVERLAYS), SERIES, "left")
     models.write.parquet(f"{folder}/forecasters")
     models = spark.read.parquet(f"{folder}/forecasters")
+    if intervals:
+        steps = future.groupBy(SERIES).agg(F.count_distinct(TIME).cast("int").alias("__steps"))
+        models = models.join(steps, SERIES, "left").fillna(1, ["__steps"])
+        models = ts.with_error_bounds(models, daily, SERIES, TIME, TARGETS, OVERLAYS, LAGS)
 
     tail = daily.join(last, SERIES).filter(
         F.col(TIME) > F.timestamp_add("DAY", F.lit(-max(LAGS)), F.col("__last_observed"))
@@ -109,9 +113,9 @@ def forecast_meter_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_meter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`forecast_meter_load`, with 95% bounds per target that widen with the step ahead.
+    """As :func:`forecast_meter_load`, with 95% bounds per target that never narrow with the step ahead.
 
-    The bounds come from the forecaster's own one-step errors on history
-    (residual variance) propagated h steps through the autoregression.
+    The bounds come from the forecaster's own errors at the same step ahead on
+    history; steps without such errors have none.
     """
     return forecast_meters(spark, data_dir, intervals=True)

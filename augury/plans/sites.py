@@ -17,9 +17,10 @@ from augury.operators import grouped
 from augury.operators import naive_bayes as nb
 from augury.operators.features import binding_table
 from augury.operators.learners import learner, train
-from augury.operators.metrics import Y, classification_metrics
+from augury.operators.metrics import PRED, Y, classification_metrics, curve_areas, per_class_from_confusion, prepare_classified
 from augury.operators.sampling import assign_batches
 from augury.operators.schema import build_header, check_test_schema, encode, read_field_specs
+from augury.operators.scoring import encoded_features, prediction_columns
 from augury.plans.evaluation import MIN_ROWS, split_mode, test_set_scores, with_scheme
 from augury.plans.risk import ID_COLS, RISK, labelled_frame, observation_frame
 from augury.session import run_dir
@@ -29,6 +30,7 @@ from augury.sources.tables import read_table
 NB = "naive_bayes"
 SEPARATE = "separate_test_set"
 SAVED = "saved_model"
+DEFAULT = "default"
 
 
 def _nb_options() -> str:
@@ -199,3 +201,56 @@ def evaluate_saved_model_on_holdout(spark: SparkSession, data_dir: str) -> DataF
     m = classification_metrics(scored, len(model.header.class_domain), with_priors=True)
     return with_scheme(m, lrn.name, lrn.options, SAVED)
 
+
+
+def report_risk_model_per_class(spark: SparkSession, data_dir: str, learner_name: str = NB) -> DataFrame:
+    """Rates, curve areas and confusion counts per class of a risk classifier on the holdout table.
+
+    The model learns from all labelled observations.  Fields bind as in
+    :func:`evaluate_saved_model_on_holdout`; test rows without a known class don't
+    count.  Every class has a row; undefined values are null.
+    """
+    labelled, header, _ = labelled_frame(spark, data_dir, RISK)
+    model = train(labelled, header, learner(learner_name))
+    folder = run_dir(spark, "report_per_class")
+    test = encode(_holdout_table(spark, data_dir), header).withColumnRenamed(RISK, Y)
+    prepare_classified(test_set_scores(model, test, model.priors), len(header.class_domain)).write.parquet(f"{folder}/scores")
+    scored = spark.read.parquet(f"{folder}/scores")
+
+    domain = header.class_domain
+    names = F.array(*[F.lit(v) for v in domain])
+    counts = scored.groupBy(F.element_at(names, F.col(Y).cast("int") + 1).alias("class")).agg(
+        F.count(F.lit(1)).alias("actual_rows"),
+        *[F.count_if(F.col(PRED) == i).alias(f"predicted_{v}") for i, v in enumerate(domain)],
+        F.count_if(F.col(PRED).isNull()).alias("unclassified"),
+    )
+    metrics = classification_metrics(scored, len(domain), keep_confusion=True)
+    rates = per_class_from_confusion(metrics, domain)
+    report = rates.join(counts, "class", "left").fillna(0, counts.columns[1:]).join(curve_areas(scored, domain), "class", "left")
+    return report.select("class", *counts.columns[1:], *rates.columns[1:], "roc_area", "prc_area")
+
+
+def score_requests_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the class that its own site's model predicts, or the default model where there is none.
+
+    One model per site and one over all labelled observations are written as a
+    table, a row each.  Requests are scored from that table by a join, so any
+    number of sites takes one pass, and the scored rows are written.
+    """
+    labelled, header, _ = labelled_frame(spark, data_dir, RISK)
+    folder, name = run_dir(spark, "score_per_site"), ["model_used"]
+    of_site = F.concat(F.col("site"), F.lit("_risk"))
+    per_site = grouped.fit_group_models(labelled.filter(F.col("site").isNotNull()).withColumn(*name, of_site), header, name)
+    default = grouped.fit_group_models(labelled.withColumn(*name, F.lit(DEFAULT)), header, name)
+    save_model_table(_model_table(per_site.unionByName(default), header, name), f"{folder}/models")
+    models = spark.read.parquet(f"{folder}/models").drop("payload")
+
+    requests = read_table(spark, data_dir, "score_requests")
+    known = models.select(F.col(*name).alias("__known"))
+    routed = requests.join(known, of_site == F.col("__known"), "left")
+    rows = routed.select(
+        F.struct(*requests.columns).alias("__request"), F.coalesce("__known", F.lit(DEFAULT)).alias(*name), *encoded_features(requests, header)
+    )
+    scored = grouped.score_with_group_models(rows, models, header, name)
+    scored.select("__request.*", *name, *prediction_columns(header)).write.parquet(f"{folder}/scored")
+    return spark.read.parquet(f"{folder}/scored")

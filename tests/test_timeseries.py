@@ -56,8 +56,15 @@ def test_autoregression_is_recovered():
     beta, var = ts.solve(x.T @ x, x.T @ y, float(y @ y), len(y), ridge=1e-12)
     assert beta[1:] == pytest.approx([0.5, -0.3], abs=0.05)
     assert var == pytest.approx(0.01, rel=0.2)
-    psi = ts.psi_weights([0.5, -0.3], lags, 3)
-    assert list(psi) == pytest.approx([1.0, 0.5, 0.25 - 0.3])
+    errors = ts.errors_ahead(y, np.zeros((len(y), 0)), beta, lags, 3, 0.0)
+    # By hand: the forecast for day 9 made on day 6 goes through those for days 7 and 8.
+    path = list(y[:7])
+    for _ in range(3):
+        path.append(beta[0] + beta[1] * path[-1] + beta[2] * path[-2])
+    assert errors[9, 2] == pytest.approx(path[9] - y[9])
+    assert np.isnan(errors[:4, 2]).tolist() == [True, True, True, True] and not np.isnan(errors[4:, 2]).any()
+    spread = np.sqrt(np.nanmean(errors**2, axis=0))
+    assert spread == pytest.approx([0.1, 0.1 * 1.25**0.5, 0.1 * (1.25 + 0.05**2) ** 0.5], rel=0.1)
 
 
 def test_forecasts_and_bounds(spark, small):
