@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from augury.functions.vectors import argmax
 
 FEATURES = "__features"
+# The tolerance alone ends an iteration.
+UNTIL_DONE = 2**31 - 1
 
 
 def association_rules(
@@ -115,11 +117,11 @@ def with_features(df: DataFrame, scaling: Scaling) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol=FEATURES).transform(staged).drop(*names)
 
 
-def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1, max_iter: int = 1000):
-    """k-means on min-max scaled inputs, iterated to a fixed point (or ``max_iter``)."""
+def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1):
+    """k-means on min-max scaled inputs, iterated until the centres rest."""
     scaling = fit_scaling(df, columns)
     staged = with_features(df, scaling).select(FEATURES).persist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol=FEATURES).fit(staged)
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_DONE, tol=1e-9, featuresCol=FEATURES).fit(staged)
     staged.unpersist()
     return scaling, model
 
@@ -130,10 +132,14 @@ def assign_clusters(df: DataFrame, scaling: Scaling, model: KMeansModel, out: st
 
 
 def fit_mixture(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1):
-    """Gaussian mixture on min-max scaled inputs."""
+    """Gaussian mixture on min-max scaled inputs, iterated until the likelihood stops rising.
+
+    It has stopped when an iteration adds less than 1e-6 to a row's mean log-likelihood.
+    """
     scaling = fit_scaling(df, columns)
     staged = with_features(df, scaling).select(FEATURES).persist()
-    model = GaussianMixture(k=k, seed=seed, featuresCol=FEATURES).fit(staged)
+    mixture = GaussianMixture(k=k, seed=seed, maxIter=UNTIL_DONE, tol=1e-6 * max(staged.count(), 1), featuresCol=FEATURES)
+    model = mixture.fit(staged)
     staged.unpersist()
     return scaling, model
 
