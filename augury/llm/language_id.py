@@ -12,6 +12,7 @@ text with that matrix.  Long texts are scored window by window and averaged.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,12 +70,13 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((len(ORDERS) << (GRAM_BITS - 2), 0), np.float32), np.zeros(0, np.float32))
-    rows = np.concatenate([presence(texts[i : i + BATCH]) for i in range(0, len(texts), BATCH)])
-    marks = rows[:landmarks]
+    marks = presence(texts[:landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     to_map = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = (rows @ marks.T).astype(np.float64) @ to_map
+    # Batch by batch, as the presence rows of all texts would take much memory.
+    kernel = np.concatenate([presence(texts[i : i + BATCH]) @ marks.T for i in range(0, len(texts), BATCH)])
+    mapped = kernel.astype(np.float64) @ to_map
     target = (np.array(languages)[:, None] == np.array(names)[None]).astype(float)
     bias = target.mean(0)
     center = mapped.mean(0)
@@ -105,6 +107,16 @@ def score(texts: list[str], model: LanguageModel) -> Iterator[tuple[str, float]]
             yield UNDETERMINED, 0.0
 
 
+def equal_share(sizes: list[int], most: int) -> int:
+    """How many each may give, so that all give ``most`` together; what small ones lack is left to the others."""
+    for i, n in enumerate(sorted(sizes)):
+        share = max(1, most // (len(sizes) - i))
+        if n >= share:
+            return share
+        most -= n
+    return max(sizes)
+
+
 def train(
     labelled: DataFrame, text_col: str = "text", language_col: str = "lang", max_windows: int = 6000, landmarks: int = 400
 ) -> LanguageModel:
@@ -115,19 +127,26 @@ def train(
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[language_col].alias("language"))
     rows = rows.where(F.col("language").isNotNull() & (F.length("text") > 0))
-    count = F.ceil(F.length("text") / WINDOW).cast("long")
-    totals = {r.language: r.n for r in rows.groupBy("language").agg(F.sum(count).alias("n")).toLocalIterator()}
+    cut = rows.select("text", "language", F.posexplode(F.sequence(F.lit(1), F.length("text"), F.lit(WINDOW))).alias("n", "at"))
+    cut = cut.select("language", F.substring("text", F.col("at"), F.lit(WINDOW)).alias("part"), "n")
+    cut = cut.withColumn("hash", F.xxhash64("part", "n"))
+    # Copies share a hash and count once.
+    sizes = cut.groupBy("language").agg(F.approx_count_distinct("hash", 0.02).alias("size"))
+    totals = {r.language: r.size for r in sizes.toLocalIterator()}
     if not totals:
         return fit([], [])
-    each = max(1, max_windows // len(totals))
-    # A fifth more than needed is let through, and the limit below holds exactly.
-    rate = F.element_at(F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, 1.2 * each / n))]), F.col("language"))
-    cut = rows.select("text", "language", F.posexplode(F.sequence(F.lit(1), F.length("text"), F.lit(WINDOW))).alias("n", "at"))
-    cut = cut.select("language", F.substring("text", F.col("at"), F.lit(WINDOW)).alias("part"), "n", rate.alias("rate"))
-    cut = cut.withColumn("draw", F.pmod(F.xxhash64("part", "n"), F.lit(1 << 30)) / (1 << 30)).where("draw < rate")
-    # Copies share a draw; one of each is enough.
-    cut = cut.select("draw", "part", "language").distinct()
-    held = cut.orderBy("draw", "part", "language").limit(max_windows).collect()
+    # Some more than needed are let through, as the sizes are estimates and the draws vary.
+    wanted = 1.2 * equal_share(list(totals.values()), max_windows) + 20
+    rate = F.element_at(F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, wanted / n))]), F.col("language"))
+    cut = cut.withColumn("draw", F.pmod("hash", F.lit(1 << 30)) / (1 << 30)).where(F.col("draw") < rate)
+    drawn = sorted(cut.select("draw", "part", "language").distinct().collect())
+    # The languages take turns, so that the limit and the choice of landmarks treat them alike.
+    turns: Counter = Counter()
+    held = []
+    for r in drawn:
+        held.append((turns[r.language], r))
+        turns[r.language] += 1
+    held = [r for _, r in sorted(held)[:max_windows]]
     return fit([r.part for r in held], [r.language for r in held], landmarks)
 
 

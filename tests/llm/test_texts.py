@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -163,6 +164,16 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= f.score <= 1 for f in found)
 
 
+def test_rare_languages_are_learned_as_well_as_common_ones(spark, monkeypatch):
+    # "dd" has many rows, but few different texts.
+    rows = [(lang, f"{lang} {i % kinds}") for lang, n, kinds in [("aa", 5000, 5000), ("bb", 5000, 5000), ("cc", 60, 60), ("dd", 5000, 70), ("ee", 10, 10)] for i in range(n)]
+    monkeypatch.setattr(language_id, "fit", lambda texts, languages, landmarks: (texts, languages))
+    texts, languages = language_id.train(spark.createDataFrame(rows, "lang string, text string"), max_windows=210, landmarks=40)
+    assert len(set(texts)) == 210
+    assert Counter(languages) == {"aa": 50, "bb": 50, "cc": 50, "dd": 50, "ee": 10}
+    assert Counter(languages[:40]) == dict.fromkeys(["aa", "bb", "cc", "dd", "ee"], 8)
+
+
 def test_licenses_by_canonical_text(spark):
     mit = licenses.KNOWN[0][1]
     copied = "Copyright (c) 2001 Some One\n\n" + mit.upper().replace(",", " ;").replace("sublicense", "sub-licence")
