@@ -170,7 +170,8 @@ def similarity_classes(
 
     Returns (doc_id, class_id, links), one row per input row.  ``links`` counts
     the other rows that the document is similar to, copies included, and
-    ``class_id`` is the smallest id that it is connected to by such links.
+    ``class_id`` is the smallest id that it is connected to by such links; null
+    only if none of them has an id.
     Documents without words (null and empty texts) are similar to none, and
     stand for themselves; so do all others without a link.
     """
@@ -180,10 +181,11 @@ def similarity_classes(
     signatures(texts, prefix_length(threshold, recall)).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
-    # One representative per shingle set, under a number of its own.
-    sets = signed.where("digest is not null").groupBy("digest")
-    sets = sets.agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash", "prefixes")).alias("first"))
-    sets.select(F.monotonically_increasing_id().alias("rep"), "digest", "copies", "first.*").write.parquet(f"{folder}/sets")
+    # One representative per shingle set, under a number of its own; one without an id only if no copy has any.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "prefixes")).alias("first")
+    sets = signed.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), first)
+    sets = sets.select(F.monotonically_increasing_id().alias("rep"), "digest", "copies", "first.*").drop("unnamed")
+    sets.write.parquet(f"{folder}/sets")
     reps = spark.read.parquet(f"{folder}/sets")
 
     nodes = reps.select("rep", F.explode("prefixes").alias("node"))
@@ -222,10 +224,21 @@ def similarity_classes(
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that have a similar document of smaller id in their class.
+    """One row of each class of similar documents, the one with the smallest id, and all rows that are similar to none.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows are told apart by a number of their own, so one stays, and only one,
+    where ids are repeated or missing too.
     """
-    classes = similarity_classes(docs, threshold, id_col=id_col, text_col=text_col)
-    extra = classes.where("doc_id != class_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs[id_col] == extra["extra_id"], "left_anti")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "one-per-class")
+    # The numbers are written, as they could differ if they were computed again.
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    classes = similarity_classes(rows, threshold, id_col="__row", text_col=text_col).where("links > 0")
+    ids = rows.select(F.col("__row").alias("doc_id"), F.col(id_col).cast("long").alias("id"))
+    classes.join(ids, "doc_id").select(F.col("doc_id").alias("__row"), "class_id", "id").write.parquet(f"{folder}/classes")
+    similar = spark.read.parquet(f"{folder}/classes")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__row"))
+    kept = similar.groupBy("class_id").agg(first.alias("first")).select("first.__row")
+    extra = similar.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(extra, "__row", "left_anti").select(*docs.columns)

@@ -75,6 +75,24 @@ def test_similarity_classes_against_all_pairs(spark, monkeypatch):
     assert stay == {i for i in range(len(sets)) if root[i] == i}
 
 
+def test_one_of_each_class_stays_with_missing_and_repeated_ids(spark):
+    r = random.Random(8)
+    a, b, c, d, e = (" ".join(r.choices([f"w{i}" for i in range(400)], k=120)) for _ in range(5))
+    near_a = a + " end"
+    rows = [(None, a), (5, a), (4, a), (None, near_a), (9, near_a)]  # one class, two sets
+    rows += [(7, b), (7, b), (7, b)]  # a repeated document
+    rows += [(None, c), (None, c)]  # no ids at all
+    rows += [(7, d), (2, d), (None, e), (None, None), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((o.doc_id, o.class_id, o.links) for o in near_duplicates.similarity_classes(docs).collect())
+    assert got == Counter(
+        [(None, 4, 4), (5, 4, 4), (4, 4, 4), (None, 4, 4), (9, 4, 4)] + [(7, 7, 2)] * 3 + [(None, None, 1)] * 2 + [(7, 2, 1), (2, 2, 1)] + [(None, None, 0)] * 4
+    )
+    stay = near_duplicates.keep_one_per_class(docs)
+    assert stay.columns == docs.columns
+    assert Counter(map(tuple, stay.collect())) == Counter([(4, a), (7, b), (None, c), (2, d), (None, e), (None, None), (None, None), (None, "")])
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 130)] + [(7, 7)]
     got = {o.node: o.root for o in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
