@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,22 @@ def test_licenses_by_canonical_text(spark):
     assert rows[3].notices == ["MIT"] and rows[1].notices == []
 
 
+def test_usual_license_files_at_several_widths(spark):
+    texts = dict(licenses.KNOWN[:5])
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company, Inc. nor").replace("3. ", "* ")
+    files = [("MIT", "MIT License", texts["MIT"]), ("MIT", "The MIT License (MIT)", texts["MIT"]), ("ISC", "ISC License", texts["ISC"])]
+    files += [("BSD-2-Clause", "BSD 2-Clause License", texts["BSD-2-Clause"]), ("BSD-3-Clause", "", bsd)]
+    files += [(name, "", text) for name, text in licenses.long_licenses() if name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")]
+    rows = []
+    for name, title, text in files:
+        head = f"{title}\n\nCopyright (c) 2001-2009, Some One <one@example.com>\nAll rights reserved.\n\n"  # an invented holder
+        rows.append((name, head + text))
+        if len(text) < 5000:
+            rows += [(name, head + textwrap.fill(text, width)) for width in range(50, 100, 3)]
+    found = licenses.find_licenses(made(spark, [t for _, t in rows])).orderBy("doc_id").collect()
+    assert [r.license for r in found] == [name for name, _ in rows]
+
+
 def test_slices_hold_every_text_once():
     texts = ["a" * n for n in (3, 9, 1, 0, 4, 20)]
     parts = list(slices(list(range(6)), texts, 10))
