@@ -57,6 +57,11 @@ def best_match(item: str, text: str, budget: int) -> tuple[int, int] | None:
     return best if best[0] <= budget else None
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word reaches across either end of ``text[start:end]``."""
+    return not (text[max(0, start - 1) : start + 1].isalnum() and start or text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 class Items:
     """A block of items with the automaton of their pieces."""
 
@@ -85,6 +90,8 @@ class Items:
 
     def _closest(self, n: int, starts: list[int], text: str) -> tuple[int, int, int] | None:
         _, item, budget = self.items[n]
+        if not budget:
+            return next(((at, at + len(item), 0) for at in starts if _whole_words(text, at, at + len(item))), None)
         best, i = None, 0
         while i < len(starts):
             j = i
@@ -104,10 +111,10 @@ def _block(items: tuple[tuple[int, str], ...], error_rate: float) -> Items:
     return Items(items, error_rate)
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The items with a text, in blocks of about BLOCK_CHARS characters; at least one block."""
+def _blocks(items: DataFrame, id_col: str, text_col: str, least_words: int = 1) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The items with enough words, in blocks of about BLOCK_CHARS characters; at least one block."""
     known = items.select(items[id_col].cast("long").alias("item_id"), items[text_col].alias("text"))
-    known = known.where(F.length("text") > 0)
+    known = known.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= least_words)
     total = known.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_CHARS))
     for block in range(blocks):
@@ -128,8 +135,9 @@ def find_items(
 
     Returns (doc_id, item_id, start, end, distance) for each document and item
     that it contains, with the closest match, the first of equally close ones.
-    Case and kinds of white space don't count.  Null or empty texts and items
-    match nothing; repeated documents and items each get their rows.
+    Case and kinds of white space don't count.  An item that is too short for an
+    edit must occur as whole words.  Null or empty texts, and items without letters
+    or digits, match nothing; repeated documents and items each get their rows.
     """
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, start long, end long, distance long"
@@ -153,10 +161,15 @@ def remove_contaminated(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    least_words: int = 5,
 ) -> DataFrame:
-    """The rows of ``docs`` that contain none of the items, unchanged."""
+    """The rows of ``docs`` that contain none of the items, unchanged.
+
+    Items of fewer than ``least_words`` words are left out: clean texts hold such
+    phrases too.
+    """
 
     def without(rows: DataFrame, held: tuple[tuple[int, str], ...]) -> DataFrame:
         return filter_texts(rows, text_col, lambda texts: [not _block(held, error_rate).find(t) for t in texts])
 
-    return reduce(without, _blocks(items, item_id_col, item_text_col), docs)
+    return reduce(without, _blocks(items, item_id_col, item_text_col, least_words), docs)

@@ -5,10 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.llm import byte_bpe, decontamination, language_id, licenses, near_duplicates, neighbours, personal_data, repeats, sharding, toxicity
+from augury.llm import (
+    byte_bpe,
+    centroids,
+    decontamination,
+    language_id,
+    lexical_search,
+    licenses,
+    near_duplicates,
+    neighbours,
+    personal_data,
+    repeated_windows,
+    repeats,
+    sharding,
+    toxicity,
+)
 from augury.sources.tables import read_table
 
-TOXICITY_CATEGORIES = {"low_quality": F.expr("quality = 0"), "toxic": F.expr("toxic = 1")}
+# Categories in the order in which they are predicted, each with the condition on a label row that states it.
+TOXICITY_CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 # Above this probability a document counts as toxic.
 TOXIC = 0.4
 
@@ -96,3 +111,26 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, _hex_of(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def remove_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 50 words or more that an earlier document holds: word counts, and a digest of what stays."""
+    kept = repeated_windows.remove_earlier_windows(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), _hex_of(F.col("kept")).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all embeddings into 16 clusters, with each cluster's inertia and a digest of its centroid."""
+    assigned, centres = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    inertia = {r.cluster: r.inertia for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(k, inertia[k], sum(inertia.values()), ",".join(map(str, c))) for k, c in enumerate(centres) if k in inertia]
+    per_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    joined = assigned.join(F.broadcast(per_cluster), "cluster")
+    digest = _hex_of(F.col("centroid")).alias("centroid_sha256")
+    return joined.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest)

@@ -92,6 +92,10 @@ def fit_chain(texts: list[str], labels: dict[str, list[int]]) -> list[Link]:
     chain, earlier = [], np.zeros((len(texts), 0))
     for category, values in labels.items():
         target = np.array(values, float)
+        if not target.any():
+            chain.append(Link(category, {}, -np.inf, (0.0,) * earlier.shape[1]))
+            earlier = np.column_stack([earlier, np.zeros(len(texts))])
+            continue
         words = _associated(index, target)
         rows = np.zeros((len(texts), len(words) + earlier.shape[1] + 1))
         for j, w in enumerate(words):
@@ -122,7 +126,7 @@ def predict(text: str, chain: list[Link]) -> list[float]:
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    categories: dict[str, Column],
+    categories: dict[str, str | Column],
     id_col: str = "doc_id",
     text_col: str = "text",
     max_texts: int = 6000,
@@ -130,9 +134,12 @@ def train(
     """Fit on at most ``max_texts`` labelled texts, chosen by a hash of their id.
 
     ``categories`` names each category, in chain order, with its condition on
-    the columns of ``labels``.  A label that is null counts as no.
+    the columns of ``labels``, as SQL or as a column.  A label that is null counts
+    as no.  A category that no labelled text has, as when there are no labels at
+    all, gets a probability of practically 0 everywhere.
     """
-    flags = [F.coalesce(c.cast("int"), F.lit(0)).alias(f"label{i}") for i, c in enumerate(categories.values())]
+    conditions = [F.expr(c) if isinstance(c, str) else c for c in categories.values()]
+    flags = [F.coalesce(c.cast("int"), F.lit(0)).alias(f"label{i}") for i, c in enumerate(conditions)]
     known = labels.select(labels[id_col].cast("long").alias("id"), *flags).where(F.col("id").isNotNull())
     draw = F.xxhash64("id", F.lit("toxicity"))
     # The labels choose the rows, so only the chosen texts are joined: a table of bounded size.

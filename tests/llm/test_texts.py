@@ -205,3 +205,19 @@ def test_slices_hold_every_text_once():
     parts = list(slices(list(range(6)), texts, 10))
     assert [i for ids, _ in parts for i in ids] == list(range(6))
     assert all(sum(map(len, t)) <= 10 or len(t) == 1 for _, t in parts)
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    items = spark.createDataFrame([(1, "yes"), (2, " "), (3, None), (4, "?!"), (5, "to be")], "item_id long, text string")
+    docs = made(spark, ["yesterday eyes", "eyes: Yes!", "a b ?!", None, "into bed, to\tbe"])
+    found = sorted((f.doc_id, f.item_id, f.start, f.end) for f in decontamination.find_items(docs, items).collect())
+    assert found == [(1, 1, 6, 9), (4, 5, 10, 15)]
+    assert decontamination.remove_contaminated(docs, items).count() == 5
+
+
+def test_without_toxic_labels_nothing_is_toxic(spark):
+    docs = made(spark, ["some words", "other words", None])
+    labels = spark.createDataFrame([(0, 0, 1)], "doc_id long, toxic int, quality int")
+    for known in (labels, labels.limit(0)):
+        chain = toxicity.train(docs, known, {"low": "quality = 0", "toxic": "toxic = 1"})
+        assert all(r.p_toxic < 1e-9 for r in toxicity.classify(docs, chain).collect())
