@@ -171,33 +171,34 @@ def remove_earlier_windows(docs: DataFrame, length: int = 50, id_col: str = "doc
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     texts = docs.select(docs[id_col].cast("long").alias("id"), text.cast("binary").alias("text"))
     texts = texts.select("id", F.coalesce("id", F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("text_hash"), "text")
-    _list_strings(texts.select(*DOC, "text"), length).write.parquet(f"{folder}/strings")
-    every = spark.read.parquet(f"{folder}/strings")
 
+    def written(df: DataFrame, name: str) -> DataFrame:
+        # Joins with written tables can split a key that very many rows have; joins with an aggregation can't.
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    every = written(_list_strings(texts.select(*DOC, "text"), length), "strings")
     shared = every.groupBy("minimiser").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    every.join(shared.select("minimiser"), "minimiser").write.parquet(f"{folder}/shared")
-    uses = spark.read.parquet(f"{folder}/shared")
+    uses = written(every.join(written(shared.select("minimiser"), "shared"), "minimiser"), "uses")
 
     first = F.min(F.struct(*DOC, "start", "n")).alias("first")
-    uses.groupBy(*STRING).agg(first, F.max("doc").alias("most")).select(*STRING, "most", "first.*").write.parquet(f"{folder}/kinds")
-    kinds = spark.read.parquet(f"{folder}/kinds")
+    kinds = written(uses.groupBy(*STRING).agg(first, F.max("doc").alias("most")).select(*STRING, "most", "first.*"), "kinds")
     # A string that documents share: all but the first lose all of its windows.
     later = kinds.where("doc < most").select(*STRING, (F.col("doc") + 1).alias("since"), F.lit(0).alias("a"), F.col("n").alias("b"))
 
     # Different strings under one minimiser may share some windows.
     size = F.sum(F.col("n").cast("long") + length - 1).alias("size")
-    several = kinds.groupBy("minimiser").agg(F.count(F.lit(1)).alias("kinds"), size).where("kinds > 1")
+    several = written(kinds.groupBy("minimiser").agg(F.count(F.lit(1)).alias("kinds"), size).where("kinds > 1"), "several")
     sources = kinds.join(several.select("minimiser", (F.col("size") > BUCKET_WORDS).alias("crowded")), "minimiser")
     wanted = sources.groupBy(*DOC).agg(F.collect_list(F.struct(*STRING, "start", "n", "crowded")).alias("strings"))
-    _pack(texts.join(wanted, DOC), length).write.parquet(f"{folder}/packed")
-    packed = spark.read.parquet(f"{folder}/packed")
+    packed = written(_pack(texts.join(wanted, DOC), length), "packed")
     words = several.where(F.col("size") <= BUCKET_WORDS).agg(F.sum("size")).first()[0] or 0
     bucket = F.pmod("minimiser", F.lit(-(-2 * words // BUCKET_WORDS) + 1))
     sorted_out = packed.where("packed is not null").groupBy(bucket.alias("bucket")).applyInArrow(
         _earlier_in_bucket(length), "minimiser long, digest long, since long, a int, b int"
     )
     windows = packed.where("window is not null").select(*STRING, "first", "at", "window")
-    owners = windows.groupBy("window").agg(F.min("first").alias("owner"))
+    owners = written(windows.groupBy("window").agg(F.min("first").alias("owner")), "owners")
     one_by_one = windows.join(owners, "window").where("owner < first").select(*STRING, F.col("first").alias("since"), F.col("at").alias("a"), (F.col("at") + 1).alias("b"))
 
     lost = uses.join(later.union(sorted_out).union(one_by_one), STRING).where("doc >= since")
