@@ -90,8 +90,8 @@ def merge_statistics(stats: DataFrame, header: Header, group_cols: Sequence[str]
 
 
 def add_statistics(a: dict, b: dict, header: Header) -> dict:
-    """Element-wise sum of two collected statistics rows."""
-    return {c: [x + y for x, y in zip(a[c], b[c])] for c in stat_columns(header)}
+    """Element-wise sum of two collected statistics rows; the values that ``a`` has seen stay its domain."""
+    return {**a, **{c: [x + y for x, y in zip(a[c], b[c])] for c in stat_columns(header)}}
 
 
 def seen_values(encoded: DataFrame, header: Header, group_cols: Sequence[str], declared: Sequence[str] = ()) -> DataFrame:
@@ -194,7 +194,8 @@ def with_probabilities(df: DataFrame, header: Header, pref: Callable[[str], Colu
 def literal_params(header: Header, stats: dict) -> Callable[[str], Column]:
     """Scoring parameters of a single collected model, as literals."""
     spark = SparkSession.getActiveSession()
-    row = spark.range(1).select(*scoring_params(header, literal_ref(stats))).first().asDict()
+    seen = [a.name for a in header.features if f"{a.name}__seen" in stats]
+    row = spark.range(1).select(*scoring_params(header, literal_ref(stats), seen)).first().asDict()
 
     def pref(name: str) -> Column:
         return F.array(*[F.lit(float(v) if v is not None else None).cast("double") for v in row[name]])

@@ -49,12 +49,17 @@ def _group_holdout_metrics(labelled: DataFrame, header, group_cols: Sequence[str
 
 
 def _model_table(models: DataFrame, header, group_cols: Sequence[str]) -> DataFrame:
-    stat_cols = nb.stat_columns(header)
+    stat_cols = _statistics(models, header)
     return models.select(
         *group_cols, *stat_cols, payload_column(header, NB, learner(NB).params, stat_cols).alias("payload")
     )
 
 
+def _statistics(models: DataFrame, header) -> list[str]:
+    """The columns that make up a model: its statistics, and the values that its group has."""
+    return nb.stat_columns(header) + [c for c in models.columns if c.endswith("__seen")]
+
+
 def train_models_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """One naive Bayes risk model per site with its own 66/34 hold-out metrics row.
 
@@ -67,7 +72,7 @@ def train_models_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = nb.seen_values(rows, header, ["site"], _declared(specs))
     labelled = rows.filter(F.col(Y).isNotNull()).persist()
     folder = run_dir(spark, "models_per_site")
-    final = grouped.fit_group_models(labelled, header, ["site"])
+    final = grouped.fit_group_models(labelled, header, ["site"], seen)
     save_model_table(_model_table(final, header, ["site"]), f"{folder}/models")
     _group_holdout_metrics(labelled, header, ["site"], seen).write.parquet(f"{folder}/metrics")
     labelled.unpersist()
@@ -88,7 +93,7 @@ def train_models_per_batch(spark: SparkSession, data_dir: str, batch_size: int =
     seen = nb.seen_values(enc, header, ["batch_no"], _declared(specs))
     labelled = enc.filter(F.col(Y).isNotNull()).persist()
     folder = run_dir(spark, "models_per_batch")
-    final = grouped.fit_group_models(labelled, header, ["batch_no"])
+    final = grouped.fit_group_models(labelled, header, ["batch_no"], seen)
     save_model_table(_model_table(final, header, ["batch_no"]), f"{folder}/models")
     _group_holdout_metrics(labelled, header, ["batch_no"], seen).write.parquet(f"{folder}/metrics")
     labelled.unpersist()
@@ -101,10 +106,10 @@ def models_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is written below the shared folder and read back, so it can be
     stored, filtered and joined like any other table.
     """
-    labelled, header, _ = labelled_frame(spark, data_dir, RISK)
-    labelled = labelled.filter(F.col("site").isNotNull())
-    models = grouped.fit_group_models(labelled, header, ["site"])
-    stat_cols = nb.stat_columns(header)
+    rows, header, specs = observation_frame(spark, data_dir, RISK)
+    rows = rows.filter(F.col("site").isNotNull())
+    models = grouped.fit_group_models(rows, header, ["site"], nb.seen_values(rows, header, ["site"], _declared(specs)))
+    stat_cols = _statistics(models, header)
     table = models.select(
         F.concat(F.col("site"), F.lit("_risk")).alias("model_name"),
         F.lit(NB).alias("learner"),
@@ -237,11 +242,15 @@ def score_requests_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     table, a row each.  Requests are scored from that table by a join, so any
     number of sites takes one pass, and the scored rows are written.
     """
-    labelled, header, _ = labelled_frame(spark, data_dir, RISK)
+    rows, header, specs = observation_frame(spark, data_dir, RISK)
     folder, name = run_dir(spark, "score_per_site"), ["model_used"]
     of_site = F.concat(F.col("site"), F.lit("_risk"))
-    per_site = grouped.fit_group_models(labelled.filter(F.col("site").isNotNull()).withColumn(*name, of_site), header, name)
-    default = grouped.fit_group_models(labelled.withColumn(*name, F.lit(DEFAULT)), header, name)
+
+    def fit(own: DataFrame) -> DataFrame:
+        return grouped.fit_group_models(own, header, name, nb.seen_values(own, header, name, _declared(specs)))
+
+    per_site = fit(rows.filter(F.col("site").isNotNull()).withColumn(*name, of_site))
+    default = fit(rows.withColumn(*name, F.lit(DEFAULT)))
     save_model_table(_model_table(per_site.unionByName(default), header, name), f"{folder}/models")
     models = spark.read.parquet(f"{folder}/models").drop("payload")
 
