@@ -217,3 +217,16 @@ def update_centres(current: Centres, batch: DataFrame) -> Centres:
         centres.append([(c * old_n + r[f"s{j}"]) / n for j, c in enumerate(current.centres[i])])
         counts.append(n)
     return Centres(current.scaling, centres, counts)
+
+
+def save_centres(spark: SparkSession, clusterer: Centres, path: str) -> str:
+    """Write centres, row counts and scaling as one JSON text below ``path``, which must not exist yet."""
+    text = json.dumps({"scaling": clusterer.scaling.__dict__, "centres": clusterer.centres, "counts": clusterer.counts})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    return path
+
+
+def load_centres(spark: SparkSession, path: str) -> Centres:
+    """The clusterer that :func:`save_centres` wrote, ready to go on learning."""
+    d = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    return Centres(Scaling(**d["scaling"]), d["centres"], d["counts"])

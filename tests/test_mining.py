@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from augury.operators import mining
+from augury.plans.mining import CLUSTER_FEATURES, score_and_update, score_and_update_clusterer
 
 
 def brute_rules(baskets, min_support, min_conf):
@@ -90,3 +91,40 @@ def test_centres_keep_learning(spark):
     i = moved[0]
     want = (start.centres[i][0] * start.counts[i] + 2 * (10.0 - scaling.low[0]) / (scaling.high[0] - scaling.low[0])) / (start.counts[i] + 2)
     assert after.centres[i][0] == pytest.approx(want)
+
+
+def test_clusterer_learns_month_by_month_like_a_plain_loop(spark, scratch_dir):
+    r = np.random.default_rng(7)
+    times = [f"{y}-{m:02}-{d:02} {h}" for y, m in ((2025, 12), (2026, 1), (2026, 3)) for d, h in ((1, "00:00:00"), (14, "12:00:00"), (31, "23:59:59"))]
+    rows = [(i, times[i % 9], *(None if r.random() < 0.1 else float(v) for v in r.integers(0, 9, 4))) for i in range(200)]
+    rows += [(200, times[0], float("nan"), 50.0, -3.0, 1.0)]  # beyond the saved minima and maxima
+    requests = spark.createDataFrame(rows, "request_id long, t string, " + ", ".join(f"{c} double" for c in CLUSTER_FEATURES))
+    requests = requests.withColumn("requested_at", F.to_timestamp("t")).repartition(3)
+    scaling = mining.Scaling(CLUSTER_FEATURES, [0.0] * 4, [8.0, 8.0, 4.0, 0.0], [3.0, 4.0, 2.0, 0.0])
+    start = mining.Centres(scaling, [[0.2, 0.2, 0.3, 0.0], [0.8, 0.7, 0.9, 0.0], [0.2, 0.2, 0.3, 0.0]], [10, 3, 0])
+    mining.save_centres(spark, start, f"{scratch_dir}/saved")
+    got, after = score_and_update(requests, mining.load_centres(spark, f"{scratch_dir}/saved"), f"{scratch_dir}/scored")
+
+    centres, counts, want = np.array(start.centres), np.array(start.counts), {}
+    for month in ("2025-12", "2026-01", "2026-03"):
+        own = [row for row in rows if row[1].startswith(month)]
+        xs = np.array([[v if v is not None and v == v else mu for v, mu in zip(row[2:], scaling.mean)] for row in own])
+        xs = np.column_stack([xs[:, :3] / [8, 8, 4], np.zeros(len(own))])
+        cluster = ((xs[:, None] - centres) ** 2).sum(2).argmin(1)
+        want.update({row[0]: (c, centres[c].copy(), counts[c]) for row, c in zip(own, cluster)})
+        for c in set(cluster.tolist()):
+            x = xs[cluster == c]
+            centres[c] = (centres[c] * counts[c] + x.sum(0)) / (counts[c] + len(x))
+            counts[c] += len(x)
+    out = got.collect()
+    assert len(out) == 201 and all((o.cluster, o.centre_rows) == (want[o.request_id][0], want[o.request_id][2]) for o in out)
+    assert all(np.allclose(o.centre, want[o.request_id][1]) for o in out)
+    assert np.allclose(after.centres, centres) and after.counts == counts.tolist()
+    assert score_and_update(requests.limit(0), start, f"{scratch_dir}/none")[0].count() == 0
+
+
+def test_every_request_gets_a_cluster(spark, odd):
+    requests = spark.read.parquet(f"{odd}/score_requests.parquet")
+    out = score_and_update_clusterer(spark, odd)
+    assert out.count() == requests.count() and out.select("request_id").exceptAll(requests.select("request_id")).isEmpty()
+    assert out.select("cluster").distinct().count() == 5
