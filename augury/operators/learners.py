@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from augury.functions.vectors import normalise, softmax_k
+from augury.functions.vectors import normalise, softmax_k, with_softmax
 from augury.operators import naive_bayes as nb
 from augury.operators.metrics import P, Y
 from augury.operators.schema import NOMINAL, Header
@@ -105,11 +105,12 @@ def assemble(encoded: DataFrame, header: Header, prep: Prep) -> DataFrame:
     cols = feature_columns(header, prep)
     names = [f"__f{i}" for i in range(len(cols))]
     staged = encoded.select("*", *[c.alias(n) for n, (_, c) in zip(names, cols)])
-    return VectorAssembler(inputCols=names, outputCol=FEATURES).transform(staged).drop(*names)
+    inputs = names + [v.name for v in header.vectors]
+    return VectorAssembler(inputCols=inputs, outputCol=FEATURES).transform(staged).drop(*names)
 
 
 def feature_names(header: Header, prep: Prep) -> list[str]:
-    return [n for n, _ in feature_columns(header, prep)]
+    return [n for n, _ in feature_columns(header, prep)] + [f"{v.name}:{t}" for v in header.vectors for t in v.domain]
 
 
 # ---------------------------------------------------------------- models
@@ -148,7 +149,10 @@ class NaiveBayesModel(Model):
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         pref = nb.literal_params(self.header, self.extra["stats"])
-        return nb.with_probabilities(encoded, self.header, pref, P)
+        scores = nb.log_scores(self.header, pref)
+        for v in self.header.vectors:
+            scores = F.zip_with(scores, nb.term_scores(v.name, self.extra["stats"][f"{v.name}__terms"]), lambda a, b: a + b)
+        return with_softmax(encoded, scores, len(self.header.class_domain), P)
 
     def update(self, encoded: DataFrame) -> "NaiveBayesModel":
         """A new model whose statistics also count ``encoded``'s labelled rows."""
@@ -156,6 +160,7 @@ class NaiveBayesModel(Model):
         stats = self.extra["stats"]
         for r in fresh:
             stats = nb.add_statistics(stats, r.asDict(), self.header)
+        stats = {**stats, **nb.add_terms(stats, nb.term_statistics(encoded, self.header))}
         return NaiveBayesModel(self.learner, self.params, self.header, _nb_priors(stats, self.header), {"stats": stats})
 
     def describe(self) -> str:
@@ -256,6 +261,7 @@ class NaiveBayesLearner(Learner):
                        for c in nb.stat_columns(header)}
         else:
             stats_d = stats.asDict()
+        stats_d.update(nb.term_statistics(encoded, header))
         return NaiveBayesModel(self.name, self.params, header, _nb_priors(stats_d, header), {"stats": stats_d})
 
 

@@ -14,9 +14,12 @@ priors are (n_c + 1) / (n + K).
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +97,34 @@ def add_statistics(a: dict, b: dict, header: Header) -> dict:
     return {**a, **{c: [x + y for x, y in zip(a[c], b[c])] for c in stat_columns(header)}}
 
 
+def term_statistics(encoded: DataFrame, header: Header) -> dict[str, list[list[float]]]:
+    """``<vector>__terms``: for each class how often every term occurs, for the header's term-count vectors."""
+    if not header.vectors:
+        return {}
+    sums = encoded.filter(F.col(Y).isNotNull()).groupBy(Y).agg(*[Summarizer.sum(F.col(v.name)).alias(v.name) for v in header.vectors])
+    per_class = {int(r[Y]): r for r in sums.collect()}
+    classes = range(len(header.class_domain))
+    return {
+        f"{v.name}__terms": [per_class[c][v.name].toArray().tolist() if c in per_class else [0.0] * len(v.domain) for c in classes]
+        for v in header.vectors
+    }
+
+
+def add_terms(a: dict, b: dict) -> dict:
+    return {name: [[x + y for x, y in zip(p, q)] for p, q in zip(a[name], counts)] for name, counts in b.items()}
+
+
+def term_scores(vector: str, counts: list[list[float]]) -> Column:
+    """What a row's terms add to the log score of each class: terms are drawn from its smoothed counts (+1)."""
+    out = []
+    for own in counts:
+        total = sum(own) + len(own)
+        logs = F.from_json(F.lit(json.dumps([math.log((n + 1) / total) for n in own])), "array<double>")
+        products = F.zip_with(vector_to_array(vector), logs, lambda n, log: n * log)
+        out.append(F.aggregate(products, F.lit(0.0), lambda s, x: s + x))
+    return F.array(*out)
+
+
 def seen_values(encoded: DataFrame, header: Header, group_cols: Sequence[str], declared: Sequence[str] = ()) -> DataFrame:
     """``<feature>__seen`` per group: 1 for each domain value that its rows hold, labelled or not.
 
@@ -193,7 +224,7 @@ def with_probabilities(df: DataFrame, header: Header, pref: Callable[[str], Colu
 
 def literal_params(header: Header, stats: dict) -> Callable[[str], Column]:
     """Scoring parameters of a single collected model, as literals."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # threads have no active session of their own
     seen = [a.name for a in header.features if f"{a.name}__seen" in stats]
     row = spark.range(1).select(*scoring_params(header, literal_ref(stats), seen)).first().asDict()
 

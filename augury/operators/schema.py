@@ -62,6 +62,8 @@ class Header:
     features: list[Attribute]
     label: Attribute
     group_cols: list[str] = field(default_factory=list)
+    # Term-count vectors; the domain of each is its terms.
+    vectors: list[Attribute] = field(default_factory=list)
 
     @property
     def class_domain(self) -> list[str]:
@@ -83,7 +85,8 @@ class Header:
     @staticmethod
     def from_json(text: str) -> "Header":
         d = json.loads(text)
-        return Header([Attribute(**a) for a in d["features"]], Attribute(**d["label"]), d.get("group_cols", []))
+        vectors = [Attribute(**a) for a in d.get("vectors", [])]
+        return Header([Attribute(**a) for a in d["features"]], Attribute(**d["label"]), d.get("group_cols", []), vectors)
 
 
 def modelling_fields(specs: Sequence[FieldSpec], label: str) -> list[FieldSpec]:
@@ -234,14 +237,14 @@ def encode_value(attr: Attribute, c: Column, dtype: T.DataType | None) -> Column
 
 
 def encode(df: DataFrame, header: Header, keep: Sequence[str] = (), with_label: bool = True) -> DataFrame:
-    """``keep`` columns, then one double per header feature (and the label) by name."""
+    """``keep`` columns, then one double per header feature (and the label) by name, and the header's vectors as they are."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     attrs = list(header.features) + ([header.label] if with_label else [])
     cols = [F.col(k) for k in keep]
     for a in attrs:
         src = F.col(a.name) if a.name in fields else F.lit(None)
         cols.append(encode_value(a, src, fields.get(a.name)).alias(a.name))
-    return df.select(*cols)
+    return df.select(*cols, *[v.name for v in header.vectors])
 
 
 def binding_report(schema: T.StructType, header: Header, with_label: bool = True) -> list[tuple[str, str, str | None, str]]:
