@@ -148,7 +148,7 @@ class NaiveBayesModel(Model):
     """Mixed naive Bayes held as its statistics (``extra['stats']``)."""
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        pref = nb.literal_params(self.header, self.extra["stats"])
+        pref = nb.literal_params(self.header, self.extra["stats"], self.params.get("nominal") == "indicators")
         scores = nb.log_scores(self.header, pref)
         for v in self.header.vectors:
             scores = F.zip_with(scores, nb.term_scores(v.name, self.extra["stats"][f"{v.name}__terms"]), lambda a, b: a + b)

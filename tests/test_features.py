@@ -2,25 +2,109 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 
 from augury.operators import features
+from augury.operators.discretize import supervised_cuts
+from augury.operators.learners import learner
+from augury.operators.metrics import P, Y
+from augury.operators.schema import NOMINAL, Attribute, Header
 from augury.operators.text import term_rows
 
 
 def test_mdl_cuts_a_separable_field_once(spark):
     rows = [(float(v), 0 if v <= 5 else 1) for v in range(1, 11) for _ in range(5)]
     df = spark.createDataFrame(rows, "x double, cls int")
-    cuts = [r["cut"] for r in features.supervised_cuts(df, ["x"], "cls", 2).collect()]
+    cuts = [r["cut"] for r in supervised_cuts(df, ["x"], "cls", 2).collect()]
     assert cuts == [5.5]
 
 
-def test_mdl_does_not_cut_noise():
-    import numpy as np
-
+def _entropy(counts: np.ndarray) -> float:
+    n = counts.sum()
+    if n <= 0:
+        return 0.0
+    p = counts[counts > 0] / n
+    return float(-(p * np.log2(p)).sum())
+
+
+def mdl_cuts(values: np.ndarray, counts: np.ndarray) -> list[float]:
+    """Entropy cuts with the minimum-description-length stop, recursively; ties go to the lowest cut.
+
+    ``values`` are sorted distinct values and ``counts`` their per-class row counts.
+    """
+    cuts: list[float] = []
+    stack = [(0, len(values))]
+    while stack:
+        lo, hi = stack.pop()
+        if hi - lo < 2:
+            continue
+        seg = counts[lo:hi]
+        total = seg.sum(axis=0)
+        n = total.sum()
+        left = np.cumsum(seg, axis=0)[:-1]
+        right = total - left
+        nl, nr = left.sum(axis=1), right.sum(axis=1)
+        best, best_e = -1, math.inf
+        for i in range(len(left)):
+            e = (nl[i] * _entropy(left[i]) + nr[i] * _entropy(right[i])) / n
+            if e < best_e - 1e-12:
+                best, best_e = i, e
+        ent = _entropy(total)
+        k = int((total > 0).sum())
+        k1, k2 = int((left[best] > 0).sum()), int((right[best] > 0).sum())
+        delta = math.log2(3 ** k - 2) - (k * ent - k1 * _entropy(left[best]) - k2 * _entropy(right[best]))
+        if ent - best_e > (math.log2(n - 1) + delta) / n:
+            cuts.append(float((values[lo + best] + values[lo + best + 1]) / 2.0))
+            stack.append((lo, lo + best + 1))
+            stack.append((lo + best + 1, hi))
+    return sorted(cuts)
+
+
+def test_mdl_does_not_cut_noise(spark):
     values = np.arange(10, dtype=float)
     counts = np.array([[5, 5]] * 10, dtype=float)
-    assert features.mdl_cuts(values, counts) == []
+    assert mdl_cuts(values, counts) == []
+    df = spark.createDataFrame([(float(v), c) for v in range(10) for c in (0, 1) for _ in range(5)], "x double, cls int")
+    assert supervised_cuts(df, ["x"], "cls", 2).count() == 0
+
+
+def test_cuts_of_all_fields_equal_the_plain_recursion(spark):
+    r = np.random.default_rng(3)
+    rows = []
+    for _ in range(3000):
+        a, b, c = float(r.integers(0, 400)), float(r.normal()), float(r.integers(0, 3))
+        cls = int(a > 100) + int(a > 250) if r.random() < 0.8 else int(b > 0.5)
+        rows.append((a, None if r.random() < 0.1 else b, float("nan") if r.random() < 0.1 else c, 7.0, None if r.random() < 0.05 else cls))
+    df = spark.createDataFrame(rows, "a double, b double, c double, same double, cls int")
+    got = {}
+    for row in supervised_cuts(df, ["a", "b", "c", "same"], "cls", 3).collect():
+        got.setdefault(row.field_name, []).append(row.cut)
+    for i, name in enumerate(["a", "b", "c", "same"]):
+        kept = [(row[i], row[4]) for row in rows if row[4] is not None and row[i] is not None and row[i] == row[i]]
+        values = sorted({v for v, _ in kept})
+        counts = np.zeros((len(values), 3))
+        for v, cls in kept:
+            counts[values.index(v), cls] += 1
+        assert sorted(got.get(name, [])) == mdl_cuts(np.array(values), counts)
+    assert len(got["a"]) >= 2
+
+
+def test_absent_indicators_count(spark):
+    # Made-up counts: class 0 has red 3, green 1; class 1 has red 1, green 1, blue 2.
+    rows = [("red", 0)] * 3 + [("green", 0), ("red", 1), ("green", 1), ("blue", 1), ("blue", 1)]
+    domain = ["red", "green", "blue"]
+    df = spark.createDataFrame([(float(domain.index(v)), float(c)) for v, c in rows], f"colour double, {Y} double")
+    header = Header([Attribute("colour", NOMINAL, "string", domain)], Attribute(Y, NOMINAL, None, ["a", "b"]))
+    model = learner("naive_bayes", nominal="indicators").fit(df, header)
+    got = model.predict(df.where("colour = 0")).first()[P]
+    on = [[4 / 6, 2 / 6, 1 / 6], [2 / 6, 2 / 6, 3 / 6]]
+    want = [5 / 10 * p[0] * (1 - p[1]) * (1 - p[2]) for p in on]
+    assert got == pytest.approx([w / sum(want) for w in want])
+    nothing = spark.createDataFrame([(None,)], "colour double")
+    assert model.predict(nothing).first()[P] == pytest.approx([0.5, 0.5])
 
 
 def test_useless_columns(spark):
@@ -62,3 +146,11 @@ def test_text_vectorizer_options(spark):
     cat = weighted.vocabulary.index("cat")
     sat = weighted.vocabulary.index("sat")
     assert rows[1][cat] < rows[1][sat] and sum(rows[3]) == 0
+
+
+def test_naive_bayes_follows_its_fields(spark, small):
+    from augury.plans.naive_bayes_kinds import compare_naive_bayes_kinds
+
+    out = {r.field_kind: r for r in compare_naive_bayes_kinds(spark, small).collect()}
+    assert list(out) == ["numeric", "nominal", "mixed"] and len({r.total for r in out.values()}) == 1
+    assert out["mixed"].kappa > 0.1 and out["numeric"].kappa > 0.1
