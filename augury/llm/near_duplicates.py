@@ -1,19 +1,19 @@
 """Joining documents whose sets of five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
 Documents with equal shingle sets form one class and are treated as one.  The
-others are compared only where a MinHash LSH forest suggests it: every tree
-orders signatures by a sequence of minimum hashes, and documents that share a
-prefix are candidates.  The prefix starts at full length and is shortened until
-pairs at the threshold are found with the wanted recall.
+others are compared only where minimum hashes suggest it: documents that agree in
+all hashes of a band are candidates.  Bands are as long as finding pairs at the
+threshold with the wanted recall allows.
 
 Candidates are never listed as pairs.  They are linked to one member of their
-trie node, the connected groups are cut into blocks, and all pairs within and
-between blocks are compared exactly, as matrix products of shingle presence.
+band, the connected groups are cut into blocks, and all pairs within and between
+blocks are compared exactly, tile by tile, as matrix products of shingle presence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,13 @@ from augury.session import run_dir
 SHINGLE = 5
 TREES = 16
 LONGEST_PREFIX = 8
-# A block holds about so many documents and characters.
-BLOCK_ROWS = 1_000
-BLOCK_CHARS = 8_000_000
+# A task holds the shingles of two blocks of about so many documents and characters.  Larger blocks move texts
+# less often, as each block meets every other of its group.
+BLOCK_ROWS = 4_000
+BLOCK_CHARS = 32_000_000
+# Documents and shingles of a tile, of which two are compared at a time.
+TILE_ROWS = 1_000
+TILE_SHINGLES = 1_500_000
 COLUMNS = 4_096
 
 
@@ -128,6 +132,18 @@ def _roots(links: np.ndarray) -> np.ndarray:
         roots = low
 
 
+def tiles(members: list[tuple]) -> list[list[tuple]]:
+    """Consecutive parts of (rep, shingles, copies) rows that can be compared at a time."""
+    out, size = [], 0
+    for m in members:
+        if not out or len(out[-1]) >= TILE_ROWS or size + len(m[1]) > TILE_SHINGLES:
+            out.append([])
+            size = 0
+        out[-1].append(m)
+        size += len(m[1])
+    return out
+
+
 def compare_blocks(rows: DataFrame, threshold: float) -> DataFrame:
     """Compare documents within a block, or across two blocks of a group.
 
@@ -137,14 +153,17 @@ def compare_blocks(rows: DataFrame, threshold: float) -> DataFrame:
     """
     fields = pa.schema([("rep", pa.int64()), ("links", pa.int64()), ("near", pa.int64())])
 
-    def compared(key: tuple, held: dict) -> pa.RecordBatch:
-        reps = np.array(list(held), np.int64)
-        found, block, copies = zip(*held.values())
-        links = linked(found, threshold)
-        if key[1] != key[2]:
-            links &= np.array(block)[:, None] != np.array(block)
-        columns = [reps, links @ np.array(copies, np.int64), reps[_roots(links)]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=fields)
+    def compared(key: tuple, held: dict) -> Iterator[pa.RecordBatch]:
+        i, j = (tiles([(rep, found, copies) for rep, (found, block, copies) in held.items() if block == b]) for b in key[1:])
+        for a, b in combinations_with_replacement(i, 2) if key[1] == key[2] else product(i, j):
+            reps, found, copies = zip(*(a if a is b else a + b))
+            links = linked(found, threshold)
+            if a is not b:
+                first = np.arange(len(reps)) < len(a)
+                links &= first[:, None] != first
+            reps = np.array(reps, np.int64)
+            columns = [reps, links @ np.array(copies, np.int64), reps[_roots(links)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, {}
@@ -152,12 +171,12 @@ def compare_blocks(rows: DataFrame, threshold: float) -> DataFrame:
             for *key, block, rep, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != last:
                     if len(held) > 1:
-                        yield compared(last, held)
+                        yield from compared(last, held)
                     last, held = key, {}
                 if rep not in held:
                     held[rep] = shingles(text), block, copies
         if len(held) > 1:
-            yield compared(last, held)
+            yield from compared(last, held)
 
     dealt = rows.select("root", "i", "j", "block", "rep", "copies", "text").repartition("root", "i", "j")
     return dealt.sortWithinPartitions("root", "i", "j").mapInArrow(run, "rep long, links long, near long")

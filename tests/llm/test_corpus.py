@@ -54,6 +54,7 @@ def test_repeated_passages_against_counting(spark, monkeypatch):
 
 def test_similarity_classes_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)  # so that groups need several blocks
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 3)  # and blocks several tiles
     r = random.Random(3)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "one two", "One  two", *(" ".join(r.choices(words, k=60)) for _ in range(30))]
