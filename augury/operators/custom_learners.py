@@ -83,15 +83,14 @@ def init_network(sizes: list[int], seed: int) -> list[np.ndarray]:
     return params
 
 
-def forward(params: list[np.ndarray], x: np.ndarray, hidden: str) -> tuple[list, list]:
-    act = ACTIVATIONS[hidden][0]
+def forward(params: list[np.ndarray], x: np.ndarray, hidden: list[str]) -> tuple[list, list]:
     zs, acts = [], [x]
     a = x
     n_layers = len(params) // 2
     for i in range(n_layers):
         z = a @ params[2 * i] + params[2 * i + 1]
         zs.append(z)
-        a = act(z) if i < n_layers - 1 else z
+        a = ACTIVATIONS[hidden[i]][0](z) if i < n_layers - 1 else z
         acts.append(a)
     return zs, acts
 
@@ -101,7 +100,7 @@ def softmax_rows(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def network_gradients(params, x, y, loss: str, hidden: str, decay: float, k: int):
+def network_gradients(params, x, y, loss: str, hidden: list[str], decay: float, k: int):
     """Loss and gradients of a dense network for one mini-batch."""
     zs, acts = forward(params, x, hidden)
     out = acts[-1]
@@ -121,12 +120,11 @@ def network_gradients(params, x, y, loss: str, hidden: str, decay: float, k: int
         value = float(np.mean(diff ** 2)) / 2
         delta = (diff / m)[:, None]
     grads = [None] * len(params)
-    deriv = ACTIVATIONS[hidden][1]
     for i in reversed(range(len(params) // 2)):
         grads[2 * i] = acts[i].T @ delta + decay * params[2 * i]
         grads[2 * i + 1] = delta.sum(axis=0)
         if i > 0:
-            delta = (delta @ params[2 * i].T) * deriv(zs[i - 1], acts[i])
+            delta = (delta @ params[2 * i].T) * ACTIVATIONS[hidden[i - 1]][1](zs[i - 1], acts[i])
     value += 0.5 * decay * sum(float(np.sum(params[2 * i] ** 2)) for i in range(len(params) // 2))
     return value, grads
 
@@ -529,7 +527,7 @@ class CustomModel(Model):
             terms = " ".join(f"{nm}:{w:.6g}" for nm, w in zip(names, state["w"]))
             return f"{self.learner} over {', '.join(names)}\nintercept {state['b']:.6g} {terms}"
         sizes = [len(state["params"][0])] + [len(state["params"][2 * i + 1]) for i in range(len(state["params"]) // 2)]
-        return f"{self.learner} over {', '.join(names)}: layers {sizes}, hidden {state['hidden']}"
+        return f"{self.learner} over {', '.join(names)}: layers {sizes}, hidden {', '.join(state['hidden'])}"
 
 
 class CustomLearner(Learner):
@@ -580,7 +578,7 @@ class CustomLearner(Learner):
             local = 5
         else:
             widths = [p["hidden"] or max(1, (n_features + (k if classify else 1)) // 2)]
-            hidden, decay, epochs, batch, lr = "relu", p["decay"], p["max_iter"], 32, 0.001
+            hidden, decay, epochs, batch, lr = ["relu"], p["decay"], p["max_iter"], 32, 0.001
             loss = "log" if classify else "squared"
             local = 10
         y_mean, y_sd = 0.0, 1.0
@@ -598,19 +596,19 @@ class CustomLearner(Learner):
                 "y_mean": y_mean, "y_sd": y_sd}
 
 
-def parse_layers(spec: str, n_inputs: int) -> tuple[str, list[int]]:
-    """Hidden layers from 'activation:width,...'; width 'input' means as wide as the input.
+def parse_layers(spec: str, n_inputs: int) -> tuple[list[str], list[int]]:
+    """Activations and widths of the hidden layers, from 'activation:width,...'.
 
-    All hidden layers share the first layer's activation (relu, logistic, tanh or identity).
+    Width 'input' means as wide as the input; activations are relu, logistic, tanh or identity.
     """
     acts, widths = [], []
     for part in spec.split(","):
         act, _, width = part.strip().partition(":")
         acts.append(act or "relu")
         widths.append(n_inputs if width in ("", "input") else int(width))
-    if acts[0] not in ACTIVATIONS:
-        raise ValueError(f"unknown activation {acts[0]!r}")
-    return acts[0], widths
+    if unknown := set(acts) - set(ACTIVATIONS):
+        raise ValueError(f"unknown activation {', '.join(sorted(unknown))}")
+    return acts, widths
 
 
 def make(name: str, p: dict) -> Learner:

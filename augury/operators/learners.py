@@ -273,9 +273,12 @@ class SparkMLLearner(Learner):
         self.make = make
         self.output = output
 
-    def fit(self, encoded: DataFrame, header: Header) -> Model:
+    def fit(self, encoded: DataFrame, header: Header, init: SparkMLModel | None = None) -> Model:
+        """Fit from scratch, or go on from the weights and the preparation of ``init``, which only a perceptron can."""
+        if init is not None and self.name != "mlp_classifier":
+            raise ValueError(f"{self.name} can't go on learning from a fitted model")
         train = encoded.filter(F.col(Y).isNotNull())
-        prep = fit_prep(train, header, self.one_hot, self.scale)
+        prep = fit_prep(train, header, self.one_hot, self.scale) if init is None else init._prep()
         if self.params.get("kernel", "linear") != "linear":
             from augury.operators.kernels import fit_kernel_map
 
@@ -301,6 +304,8 @@ class SparkMLLearner(Learner):
             output = "prediction"
         else:
             est = self.make(n_rows=n_rows, n_features=n_feat, n_classes=len(header.class_domain))
+        if init is not None:
+            est.setInitialWeights(init.ml_model.weights)
         est.set(est.getParam("labelCol"), Y)
         est.set(est.getParam("featuresCol"), FEATURES)
         if "__w" in staged.columns:

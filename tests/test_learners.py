@@ -103,3 +103,35 @@ def test_tree_priors_shift_predictions(spark):
         return m.predict(df).select(F.avg(F.element_at(P, 1))).first()[0]
 
     assert share(tilted) > share(plain)
+
+
+def test_each_layer_has_its_own_activation():
+    from augury.operators.custom_learners import forward, network_gradients, parse_layers
+
+    assert parse_layers("relu:16,tanh:input", 3) == (["relu", "tanh"], [16, 3])
+    with pytest.raises(ValueError, match="cube"):
+        parse_layers("relu:2,cube:2", 3)
+    r = np.random.default_rng(1)
+    params = [r.normal(size=s) for s in ((3, 4), 4, (4, 2), 2, (2, 2), 2)]
+    x, y = r.normal(size=(5, 3)), np.array([0, 1, 1, 0, 1])
+    acts = forward(params, x, ["relu", "tanh"])[1]
+    assert (acts[1] >= 0).all() and (np.abs(acts[2]) < 1).all() and (acts[2] < 0).any()
+    _, slopes = network_gradients(params, x, y, "log", ["relu", "tanh"], 0.0, 2)
+    for p, g in zip(params, slopes):
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        values = []
+        for step in (1e-5, -2e-5):
+            p[at] += step
+            values.append(network_gradients(params, x, y, "log", ["relu", "tanh"], 0.0, 2)[0])
+        p[at] += 1e-5
+        assert g[at] == pytest.approx((values[0] - values[1]) / 2e-5, rel=1e-3)
+
+
+def test_perceptron_goes_on_from_its_weights(spark):
+    df = _planted(spark).withColumn(Y, F.col("lin"))
+    lrn = learner("mlp_classifier", hidden=4, max_iter=60)
+    first = lrn.fit(df, _header(NOMINAL))
+    again = learner("mlp_classifier", hidden=4, max_iter=1).fit(df, _header(NOMINAL), init=first)
+    assert classification_metrics(again.predict(df), 2).first().pct_correct > 95
+    with pytest.raises(ValueError, match="decision_tree"):
+        learner("decision_tree_classifier").fit(df, _header(NOMINAL), init=first)
