@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augury.operators import timeseries as ts
@@ -61,6 +61,14 @@ def _as_double(df: DataFrame) -> DataFrame:
     return df.select(SERIES, TIME, *[F.col(c).cast("double").alias(c) for c in TARGETS + OVERLAYS], ORDER)
 
 
+def fit_forecasters(daily: DataFrame, targets: list[str]) -> DataFrame:
+    """One row per meter: the mean of each column, and the sums that give the regression of each target."""
+    models = daily.groupBy(SERIES).agg(*[F.avg(c).alias(f"{c}__mean") for c in targets + OVERLAYS])
+    for t in targets:
+        models = models.join(ts.sufficient_statistics(daily, SERIES, TIME, t, LAGS, OVERLAYS), SERIES, "left")
+    return models
+
+
 def forecast_meters(spark: SparkSession, data_dir: str, intervals: bool = False) -> DataFrame:
     """History rows unchanged plus forecast rows for every future day each meter's overlay rows announce.
 
@@ -77,10 +85,7 @@ def forecast_meters(spark: SparkSession, data_dir: str, intervals: bool = False)
     daily = ts.daily_values(history, SERIES, TIME, TARGETS + OVERLAYS, id_col=ORDER).persist()
 
     last = ts.last_observed(daily, SERIES, TIME, TARGETS)
-    means = daily.groupBy(SERIES).agg(*[F.avg(c).alias(f"{c}__mean") for c in TARGETS + OVERLAYS])
-    models = last.join(means, SERIES, "left")
-    for t in TARGETS:
-        models = models.join(ts.sufficient_statistics(daily, SERIES, TIME, t, LAGS, OVERLAYS), SERIES, "left")
+    models = last.join(fit_forecasters(daily, TARGETS), SERIES, "left")
     models.write.parquet(f"{folder}/forecasters")
     models = spark.read.parquet(f"{folder}/forecasters")
     if intervals:
@@ -119,3 +124,57 @@ def forecast_meter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     history; steps without such errors have none.
     """
     return forecast_meters(spark, data_dir, intervals=True)
+
+
+def _days_before(time: str, days: int) -> Column:
+    return F.timestamp_add("DAY", F.lit(-days), F.col(time))
+
+
+def backtest_meters(readings: DataFrame, folder: str, horizon: int = 7, least: int = 14) -> DataFrame:
+    """Forecast errors of ``load_kwh`` on each meter's last ``horizon`` days, beside those of repeating last week.
+
+    The last day is the latest with a load.  The forecaster learns from the days
+    before the held-back ones, and forecasts these in one closed loop, knowing their
+    overlay inputs.  Meters with fewer than ``least`` earlier days with a load have
+    no row.  ``naive_mae`` is null where no held-back day has a load a week earlier.
+    """
+    spark, load = readings.sparkSession, "load_kwh"
+    columns = [F.col(c).cast("double").alias(c) for c in [load, *OVERLAYS]]
+    rows = readings.where(F.col(SERIES).isNotNull() & F.col(TIME).isNotNull()).distinct().select(SERIES, TIME, *columns)
+    rows.groupBy(SERIES, TIME).agg(*[F.avg(c).alias(c) for c in [load, *OVERLAYS]]).write.parquet(f"{folder}/daily")
+    daily = spark.read.parquet(f"{folder}/daily")
+    ends = ts.last_observed(daily, SERIES, TIME, [load]).select(SERIES, _days_before("__last_observed", horizon).alias("__last_observed"))
+    dated = daily.join(ends, SERIES)
+    earlier = dated.where(F.col(TIME) <= F.col("__last_observed"))
+
+    enough = earlier.groupBy(SERIES, "__last_observed").agg(F.count(load).alias("days")).where(F.col("days") >= least).drop("days")
+    enough.join(fit_forecasters(earlier.drop("__last_observed"), [load]), SERIES).write.parquet(f"{folder}/forecasters")
+    models = spark.read.parquet(f"{folder}/forecasters")
+
+    tail = earlier.where(F.col(TIME) > _days_before("__last_observed", max(LAGS)))
+    # Every held-back day is forecast, also where the meter has no reading.
+    step = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    ahead = models.select(SERIES, "__last_observed", step).select(SERIES, F.timestamp_add("DAY", "step", "__last_observed").alias(TIME))
+    inputs = ahead.join(daily.select(SERIES, TIME, *OVERLAYS), [SERIES, TIME], "left")
+    known = tail.select(SERIES, TIME, load, *OVERLAYS, F.lit("history").alias("__kind")).unionByName(
+        inputs.withColumn("__kind", F.lit("future")), allowMissingColumns=True
+    )
+    fn = partial(ts.forecast_group, series=SERIES, time=TIME, targets=[load], overlays=OVERLAYS, lags=LAGS, intervals=False)
+    schema = f"{SERIES} string, {TIME} timestamp, {load} double, " + ", ".join(f"{o} double" for o in OVERLAYS) + ", forecasted boolean"
+    forecasts = models.groupBy(SERIES).cogroup(known.groupBy(SERIES)).applyInPandas(fn, schema)
+
+    actual = daily.select(SERIES, TIME, F.col(load).alias("actual"))
+    week_ago = daily.select(SERIES, F.timestamp_add("DAY", F.lit(7), F.col(TIME)).alias(TIME), F.col(load).alias("week_ago"))
+    compared = forecasts.join(actual, [SERIES, TIME]).where("actual is not null").join(week_ago, [SERIES, TIME], "left")
+    error = F.col(load) - F.col("actual")
+    return compared.groupBy(SERIES).agg(
+        F.count(F.lit(1)).alias("tested_days"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.col("actual") - F.col("week_ago"))).alias("naive_mae"),
+    )
+
+
+def backtest_meter_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """How well the forecaster of :func:`forecast_meter_load` would have done on each meter's last week."""
+    return backtest_meters(_readings(spark, data_dir), run_dir(spark, "backtest_meters"), horizon)
