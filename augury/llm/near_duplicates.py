@@ -82,22 +82,21 @@ def tree_prefixes(found: np.ndarray, length: int, factors: np.ndarray, terms: np
 
 
 def signatures(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_hash, digest of the shingle set, prefixes) of (doc_id, text); the last two are null without words."""
+    """(doc_id, chars, digest of the shingle set, prefixes) of (doc_id, text); the last two are null without words."""
     factors, terms = _seeds(TREES * length)
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    fields = pa.schema(list(zip(["doc_id", "text_hash", "digest", "prefixes"], kinds)))
+    fields = pa.schema(list(zip(["doc_id", "chars", "digest", "prefixes"], kinds)))
 
     def one(i: int, text: str) -> tuple:
         found = shingles(text)
-        hashed = int(np.uint64(xxhash.xxh64_intdigest(text, seed=42)).view(np.int64))  # as xxhash64() in SQL
         if not len(found):
-            return i, hashed, None, None
-        return i, hashed, xxhash.xxh3_128_digest(found.tobytes()), tree_prefixes(found, length, factors, terms)
+            return i, len(text), None, None
+        return i, len(text), xxhash.xxh3_128_digest(found.tobytes()), tree_prefixes(found, length, factors, terms)
 
     def run(ids: list, batch: list[str]) -> list[list]:
         return [list(c) for c in zip(*map(one, ids, batch))]
 
-    return map_texts(texts, run, "doc_id long, text_hash long, digest binary, prefixes array<long>", fields)
+    return map_texts(texts, run, "doc_id long, chars long, digest binary, prefixes array<long>", fields)
 
 
 def linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -182,29 +181,29 @@ def compare_blocks(rows: DataFrame, threshold: float) -> DataFrame:
     return dealt.sortWithinPartitions("root", "i", "j").mapInArrow(run, "rep long, links long, near long")
 
 
-def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Join documents with others whose shingle sets are at least ``threshold`` similar.
+def numbered(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``__row``, written, as numbers could differ if computed again."""
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    Returns (doc_id, class_id, links), one row per input row.  ``links`` counts
-    the other rows that the document is similar to, copies included, and
-    ``class_id`` is the smallest id that it is connected to by such links; null
-    only if none of them has an id.
-    Documents without words (null and empty texts) are similar to none, and
-    stand for themselves; so do all others without a link.
+
+def similar_rows(rows: DataFrame, threshold: float, recall: float, text_col: str, folder: str) -> DataFrame:
+    """The rows that are similar to others: (__row, class_row, links), for :func:`numbered` rows.
+
+    ``class_row`` is the smallest number that the row is connected to.  What is to be
+    compared is settled and written without texts first, so that each text moves
+    once, to the blocks that need it, and most texts not at all where Spark finds the
+    written table small enough to broadcast.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near-duplicates")
-    texts = id_and_text(docs, id_col, text_col)
+    spark = rows.sparkSession
+    texts = id_and_text(rows, "__row", text_col)
     signatures(texts, prefix_length(threshold, recall)).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
-    # One representative per shingle set, under a number of its own; one without an id only if no copy has any.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "prefixes")).alias("first")
+    # The first row of each shingle set stands for its copies.
+    first = F.min(F.struct(F.col("doc_id").alias("rep"), "chars", "prefixes")).alias("first")
     sets = signed.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), first)
-    sets = sets.select(F.monotonically_increasing_id().alias("rep"), "digest", "copies", "first.*").drop("unnamed")
-    sets.write.parquet(f"{folder}/sets")
+    sets.select("digest", "copies", "first.*").write.parquet(f"{folder}/sets")
     reps = spark.read.parquet(f"{folder}/sets")
 
     nodes = reps.select("rep", F.explode("prefixes").alias("node"))
@@ -212,52 +211,67 @@ def similarity_classes(
     stars = nodes.join(centres, "node").where("rep != centre").select(F.col("rep").alias("a"), F.col("centre").alias("b"))
     groups = connected_components(stars).withColumnRenamed("node", "rep")
 
-    # Only candidates need their texts.  Large groups are cut into blocks, and each block meets every other.
-    hashed = texts.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    members = groups.join(reps.drop("prefixes"), "rep").join(hashed, same).select("root", "rep", "copies", "text")
-    members.dropDuplicates(["rep"]).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)
+    # Large groups are cut into blocks, and each block meets every other.
+    members = groups.join(reps.select("rep", "copies", "chars"), "rep")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("chars") / BLOCK_CHARS)
     sizes = members.groupBy("root").agg(F.ceil(blocks).cast("int").alias("blocks"))
-    members = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block")
+    members.join(sizes, "root").select("root", "rep", "copies", "blocks", block).write.parquet(f"{folder}/members")
+    members = texts.join(spark.read.parquet(f"{folder}/members"), F.col("doc_id") == F.col("rep"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = members.select("*", others).withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
     compare_blocks(paired, threshold).where("links > 0").write.parquet(f"{folder}/links")
 
     links = spark.read.parquet(f"{folder}/links")
     classes = connected_components(links.select(F.col("rep").alias("a"), F.col("near").alias("b")))
-    named = classes.join(reps.select(F.col("rep").alias("node"), F.col("doc_id").alias("low")), "node")
-    named = classes.join(named.groupBy("root").agg(F.min("low").alias("class_low")), "root").select(F.col("node").alias("rep"), "class_low")
     counted = links.groupBy("rep").agg(F.sum("links").alias("near"))
-    by_set = reps.select("rep", "digest", "copies", F.col("doc_id").alias("low"))
-    by_set = by_set.join(named, "rep", "left").join(counted, "rep", "left").where("copies > 1 or near > 0")
-    by_set = by_set.select(
+    by_set = reps.select("rep", "digest", "copies").join(classes.withColumnRenamed("node", "rep"), "rep", "left").join(counted, "rep", "left")
+    by_set = by_set.where("copies > 1 or near > 0").select(
         "digest",
-        F.coalesce("class_low", "low").alias("class_low"),
-        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("near"),
-    )
-    return signed.join(by_set, "digest", "left").select(
-        "doc_id", F.coalesce("class_low", "doc_id").alias("class_id"), F.coalesce("near", F.lit(0)).cast("long").alias("links")
+        F.coalesce("root", "rep").alias("class_row"),
+        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).cast("long").alias("links"),
     )
+    similar = signed.select(F.col("doc_id").alias("__row"), "digest").join(by_set, "digest").drop("digest")
+    similar.write.parquet(f"{folder}/similar")
+    return spark.read.parquet(f"{folder}/similar")
 
 
-def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Join documents with others whose shingle sets are at least ``threshold`` similar.
+
+    Returns (doc_id, class_id, links), one row per input row.  ``links`` counts
+    the other rows that the document is similar to, copies included, and
+    ``class_id`` is the smallest id that it is connected to by such links; null
+    only if none of them has an id.
+    Documents without words (null and empty texts) are similar to none, and
+    stand for themselves; so do all others without a link.
+    """
+    folder = run_dir(docs.sparkSession, "near-duplicates")
+    rows = numbered(id_and_text(docs, id_col, text_col), f"{folder}/rows")
+    similar = similar_rows(rows, threshold, recall, "text", folder)
+    ids = rows.select("__row", "doc_id")
+    lowest = similar.join(ids, "__row").groupBy("class_row").agg(F.min("doc_id").alias("class_id"))
+    found = ids.join(similar, "__row", "left").join(lowest, "class_row", "left")
+    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links"))
+
+
+def keep_one_per_class(
+    docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row of each class of similar documents, the one with the smallest id, and all rows that are similar to none.
 
     Rows are told apart by a number of their own, so one stays, and only one,
     where ids are repeated or missing too.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "one-per-class")
-    # The numbers are written, as they could differ if they were computed again.
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    classes = similarity_classes(rows, threshold, id_col="__row", text_col=text_col).where("links > 0")
-    ids = rows.select(F.col("__row").alias("doc_id"), F.col(id_col).cast("long").alias("id"))
-    classes.join(ids, "doc_id").select(F.col("doc_id").alias("__row"), "class_id", "id").write.parquet(f"{folder}/classes")
-    similar = spark.read.parquet(f"{folder}/classes")
+    folder = run_dir(docs.sparkSession, "one-per-class")
+    rows = numbered(docs, f"{folder}/rows")
+    similar = similar_rows(rows, threshold, recall, text_col, folder)
+    ids = rows.select("__row", F.col(id_col).cast("long").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__row"))
-    kept = similar.groupBy("class_id").agg(first.alias("first")).select("first.__row")
-    extra = similar.join(kept, "__row", "left_anti").select("__row")
+    kept = similar.join(ids, "__row").groupBy("class_row").agg(first.alias("first")).select("first.__row")
+    # Written, so that Spark knows how few these are before it plans to move the texts.
+    similar.join(kept, "__row", "left_anti").select("__row").write.parquet(f"{folder}/extra")
+    extra = docs.sparkSession.read.parquet(f"{folder}/extra")
     return rows.join(extra, "__row", "left_anti").select(*docs.columns)
