@@ -107,6 +107,18 @@ def test_absent_indicators_count(spark):
     assert model.predict(nothing).first()[P] == pytest.approx([0.5, 0.5])
 
 
+def test_indicators_of_many_values(spark):
+    from augury.plans.naive_bayes_kinds import into_intervals
+
+    cuts = [i + 0.5 for i in range(299)]
+    header, columns = into_intervals(Header([Attribute("x", "numeric", "double")], Attribute(Y, NOMINAL, None, ["a", "b"])), {"x": cuts})
+    df = spark.range(600).selectExpr("double(id div 2) x", f"double(id >= 300) {Y}")
+    assert [r.x for r in df.select(*columns).distinct().orderBy("x").collect()] == [float(i) for i in range(300)]
+    model = learner("naive_bayes", numeric="intervals", nominal="indicators").fit(df.select(Y, *columns), header)
+    got = [r[P][1] > 0.5 for r in model.predict(df.select(Y, *columns)).orderBy("x").collect()]
+    assert got == [i >= 300 for i in range(600)]
+
+
 def test_useless_columns(spark):
     df = spark.createDataFrame([(1, "a", "x1"), (1, "b", "x2"), (1, "a", "x3")], "c int, n string, v string")
     out = {r["field_name"]: r for r in features.useless_columns(df, [("c", "numeric"), ("n", "nominal"),
