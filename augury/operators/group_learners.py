@@ -262,7 +262,8 @@ class GroupLogistic(GroupLearner):
                 if len(sums) > 1000:
                     yield pd.DataFrame({group: list(sums), "part": part, "sums": list(sums.values())})
                     sums = {}
-            yield pd.DataFrame({group: list(sums), "part": part, "sums": list(sums.values())})
+            if sums:  # Arrow can't tell the types of a frame without rows
+                yield pd.DataFrame({group: list(sums), "part": part, "sums": list(sums.values())})
 
         return run
 

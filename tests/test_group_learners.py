@@ -59,6 +59,13 @@ def test_logistic_weights_are_the_optimum(spark, scratch_dir, monkeypatch):
     assert np.abs(slope).max() < 1e-6
 
 
+def test_logistic_models_of_over_a_thousand_groups(spark, scratch_dir):
+    header = Header([Attribute("x1", NUMERIC)], HEADER.label)
+    rows = spark.range(3600).selectExpr("concat('s', id % 1200) site", "id obs_id", "double(id % 7) x1", f"int(id % 2) {Y}").coalesce(1)
+    models = group_learner("logistic_regression", header, "site", ["obs_id"]).fit(rows, scratch_dir)
+    assert models.select("site").distinct().count() == models.count() == 1200
+
+
 def test_unknown_learner_is_refused():
     with pytest.raises(ValueError, match="decision_tree"):
         group_learner("oracle", HEADER, "site", ["obs_id"])
