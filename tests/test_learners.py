@@ -135,3 +135,20 @@ def test_perceptron_goes_on_from_its_weights(spark):
     assert classification_metrics(again.predict(df), 2).first().pct_correct > 95
     with pytest.raises(ValueError, match="decision_tree"):
         learner("decision_tree_classifier").fit(df, _header(NOMINAL), init=first)
+
+
+def test_an_epoch_leaves_its_start_alone():
+    from augury.operators.custom_learners import adam_epoch, init_network, network_gradients
+
+    r = np.random.default_rng(2)
+    x, start = r.normal(size=(70, 3)), init_network([3, 4, 1], 1)
+    before, calls = [p.copy() for p in start], []
+
+    def slopes(params, x, y):
+        calls.append(params)
+        return network_gradients(params, x, y, "squared", ["relu"], 1e-4, 0)
+
+    out, _ = adam_epoch(start, x, x[:, 0], slopes, 0.001, 32, 1)
+    assert all((p == q).all() for p, q in zip(start, before)) and [p.shape for p in out] == [p.shape for p in start]
+    # every step updates one vector, of which the parameters are views
+    assert len(calls) == 3 and all(p.base is not None and p.base is out[0].base for c in calls for p in c)
