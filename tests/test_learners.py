@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +153,26 @@ def test_an_epoch_leaves_its_start_alone():
     assert all((p == q).all() for p, q in zip(start, before)) and [p.shape for p in out] == [p.shape for p in start]
     # every step updates one vector, of which the parameters are views
     assert len(calls) == 3 and all(p.base is not None and p.base is out[0].base for c in calls for p in c)
+
+
+@pytest.mark.parametrize("classify", [True, False])
+def test_histograms_of_boosted_trees(classify):
+    from augury.operators import custom_learners as cl
+
+    r, k, n_bins = np.random.default_rng(3), 3 if classify else 1, 4
+    binned, y, m = r.integers(0, n_bins, (50, 2)), r.integers(0, 3, 50).astype(float), r.normal(size=(50, k))
+    (got_bins, got_y, got_m), = cl._unpack([pd.DataFrame([cl._pack(binned, y, m)])], 2)
+    assert (got_bins == binned).all() and (got_y == y).all() and (got_m == m).all()
+
+    tree = cl.new_tree(2) | {"depth": 1}
+    tree["feature"][0], tree["bin"][0] = 1, 1
+    g, h = cl.gradients(m, y, k, classify)
+    # the left child is a leaf, the right one grows
+    got = cl._histograms([tree] * k, [{2}] * k, binned, g, h, n_bins)
+    assert got.shape == (k, 2, n_bins, 2)
+    right = binned[:, 1] > 1
+    for c in range(k):
+        for j in range(2):
+            for b in range(n_bins):
+                rows = right & (binned[:, j] == b)
+                assert got[c, j, b] == pytest.approx([g[rows, c].sum(), h[rows, c].sum()])
