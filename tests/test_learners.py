@@ -176,3 +176,38 @@ def test_histograms_of_boosted_trees(classify):
             for b in range(n_bins):
                 rows = right & (binned[:, j] == b)
                 assert got[c, j, b] == pytest.approx([g[rows, c].sum(), h[rows, c].sum()])
+
+
+@pytest.mark.parametrize("loss", ["squared", "log", "hinge", "margin"])
+def test_shards_side_by_side_learn_as_if_alone(loss):
+    from augury.operators import custom_learners as cl
+
+    r = np.random.default_rng(4)
+    k = 1 if loss in ("squared", "margin") else 3
+    shards = [(r.normal(size=(n, 3)), r.integers(0, 3, n).astype(float)) for n in (70, 64, 40, 5)]
+    start = [r.normal(size=3), np.array(0.5)] if loss == "margin" else cl.init_network([3, 4, k], 1)
+    shapes = [p.shape for p in start]
+
+    def slopes(params, x, y):
+        if loss == "margin":
+            return cl.svr_gradients(params, x, y, 1.0, 0.1, 100)
+        return cl.network_gradients(params, x, y, loss, ["relu"], 1e-4, k)
+
+    together = np.tile(cl._flatten(start), (len(shards), 1))
+    losses = cl.adam_side_by_side(together, shapes, shards, slopes, 0.01, 16, 1)
+    for got, got_loss, (x, y) in zip(together, losses, shards):
+        want, want_loss = cl.adam_epoch(start, x, y, slopes, 0.01, 16, 1)
+        assert got == pytest.approx(cl._flatten(want)) and got_loss == pytest.approx(want_loss)
+
+
+def test_more_shards_than_tasks(spark, monkeypatch):
+    from augury.operators import custom_learners as cl
+
+    df = _planted(spark).withColumn(Y, F.col("y"))
+    monkeypatch.setattr(cl, "LEAST_SHARDS", 20)
+    lrn, taken = learner("mlp_regressor", max_iter=20), []
+    for together in (1, 8):
+        monkeypatch.setattr(cl, "SHARDS_TOGETHER", together)
+        taken.append(lrn.fit(df, _header(NUMERIC)).extra["state"]["params"])
+    for one, other in zip(*taken):
+        assert np.allclose(one, other)
