@@ -3,28 +3,33 @@
 Rules come from Spark's parallel FP-growth; their counts are re-joined from
 the frequent itemsets so that every measure is computed exactly from integer
 counts.  Clusterers scale and impute their inputs with statistics from one
-aggregation and then run ``pyspark.ml``'s distributed k-means or Gaussian
-mixture.
+aggregation and start from the centres or components that ``pyspark.ml`` chooses.
+They iterate over cached blocks of points: tasks sum up their points, and the driver
+moves the centres or components.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augury.functions.vectors import argmax
 
 FEATURES = "__features"
-# The tolerance alone ends an iteration.
-UNTIL_DONE = 2**31 - 1
+# How far a resting centre may still move.
+AT_REST = 1e-9
+# Added to every density, so that points far from all components have memberships too.
+EPSILON = 2.0**-52
 
 
 def association_rules(
@@ -117,56 +122,151 @@ def with_features(df: DataFrame, scaling: Scaling) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol=FEATURES).transform(staged).drop(*names)
 
 
-def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1):
+def packed_points(df: DataFrame, scaling: Scaling) -> DataFrame:
+    """Scaled inputs as blocks of many points, one input after the other, which tasks read without converting values."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary())], names=["points"])
+
+    return df.select(*[c.alias(f"s{i}") for i, c in enumerate(scaling.scaled())]).mapInArrow(pack, "points binary")
+
+
+def sum_over_points(packed: DataFrame, width: int, sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``sums`` of every block, an array of one shape, added up over all blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for block in batch.column(0).to_pylist():
+                total = total + sums(np.frombuffer(block).reshape(width, -1).T)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([list(total.shape)], pa.list_(pa.int64()))], names=["total", "shape"])
+
+    return sum(np.frombuffer(r.total).reshape(r["shape"]) for r in packed.mapInArrow(run, "total binary, shape array<long>").collect())
+
+
+@dataclass
+class KMeansClusters:
+    """The centres of a fitted k-means, in scaled inputs."""
+
+    centres: list[list[float]]
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return [np.array(c) for c in self.centres]
+
+
+def sums_by_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the number of points nearest to it (ties to the lower index) and their sums."""
+    nearest = np.argmin([((x - c) ** 2).sum(axis=1) for c in centres], axis=0)
+    return np.stack([np.bincount(nearest, w, len(centres)) for w in (None, *x.T)], axis=1)
+
+
+def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1) -> tuple[Scaling, KMeansClusters]:
     """k-means on min-max scaled inputs, iterated until the centres rest."""
     scaling = fit_scaling(df, columns)
     staged = with_features(df, scaling).select(FEATURES).persist()
-    model = KMeans(k=k, seed=seed, maxIter=UNTIL_DONE, tol=1e-9, featuresCol=FEATURES).fit(staged)
+    centres = np.array(KMeans(k=k, seed=seed, maxIter=0, featuresCol=FEATURES).fit(staged).clusterCenters())
     staged.unpersist()
-    return scaling, model
+    packed, moved = packed_points(df, scaling).persist(), np.inf
+    while moved > AT_REST:
+        sums = sum_over_points(packed, len(columns), lambda x, centres=centres: sums_by_centre(x, centres))
+        # a centre without points stays
+        after = np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), centres)
+        moved, centres = np.sqrt(((after - centres) ** 2).sum(axis=1)).max(), after
+    packed.unpersist()
+    return scaling, KMeansClusters(centres.tolist())
 
 
-def assign_clusters(df: DataFrame, scaling: Scaling, model: KMeansModel, out: str = "cluster") -> DataFrame:
-    scored = model.setFeaturesCol(FEATURES).setPredictionCol(out).transform(with_features(df, scaling))
-    return scored.withColumn(out, F.col(out).cast("int")).drop(FEATURES)
+def assign_clusters(df: DataFrame, scaling: Scaling, model: KMeansClusters, out: str = "cluster") -> DataFrame:
+    return Centres(scaling, model.centres, []).assign(df, out)
 
 
-def fit_mixture(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1):
+@dataclass
+class Mixture:
+    """Gaussian components: their weights, means and covariances, in scaled inputs."""
+
+    weights: list[float]
+    means: list[list[float]]
+    covariances: list[list[list[float]]]
+
+    def density(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives the weighted density of each component at each point.
+
+        A direction in which a component has no spread doesn't count.
+        """
+        k, d = np.shape(self.means)
+        turn, heights = np.zeros((d, k * d)), np.empty(k)
+        for i, cov in enumerate(self.covariances):
+            size, axes = np.linalg.eigh(np.array(cov))
+            wide = size > EPSILON * size.max() * d
+            if not wide.any():
+                raise ValueError("a component of the mixture has no spread in any direction")
+            turn[:, i * d:(i + 1) * d][:, wide] = axes[:, wide] / np.sqrt(size[wide])
+            heights[i] = self.weights[i] * np.exp(-0.5 * (d * np.log(2 * np.pi) + np.log(size[wide]).sum()))
+        shift = np.concatenate([np.array(m) @ turn[:, i * d:(i + 1) * d] for i, m in enumerate(self.means)])
+        add = np.repeat(np.eye(k), d, axis=0)
+        return lambda x: EPSILON + heights * np.exp(-0.5 * ((x @ turn - shift) ** 2 @ add))
+
+
+def sums_by_component(x: np.ndarray, density: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per component, its share of the points, of their sums and of their products; and in a last row the log-likelihood."""
+    p = density(x)
+    total = p.sum(axis=1)
+    terms = np.concatenate([np.ones((len(x), 1)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)], axis=1)
+    last = np.zeros((1, terms.shape[1]))
+    last[0, 0] = np.log(total).sum()
+    return np.concatenate([(p / total[:, None]).T @ terms, last])
+
+
+def fit_mixture(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1) -> tuple[Scaling, Mixture]:
     """Gaussian mixture on min-max scaled inputs, iterated until the likelihood stops rising.
 
     It has stopped when an iteration adds less than 1e-6 to a row's mean log-likelihood.
     """
-    scaling = fit_scaling(df, columns)
+    scaling, d = fit_scaling(df, columns), len(columns)
     staged = with_features(df, scaling).select(FEATURES).persist()
-    mixture = GaussianMixture(k=k, seed=seed, maxIter=UNTIL_DONE, tol=1e-6 * max(staged.count(), 1), featuresCol=FEATURES)
-    model = mixture.fit(staged)
+    n = staged.count()
+    start = GaussianMixture(k=k, seed=seed, maxIter=0, featuresCol=FEATURES).fit(staged)
+    laws = start.gaussians
+    model = Mixture(list(start.weights), [g.mean.toArray().tolist() for g in laws], [g.cov.toArray().tolist() for g in laws])
     staged.unpersist()
+    packed, before, likelihood = packed_points(df, scaling).persist(), -np.inf, None
+    while likelihood is None or abs(likelihood - before) > 1e-6 * max(n, 1):
+        before = -np.inf if likelihood is None else likelihood
+        sums = sum_over_points(packed, d, lambda x, density=model.density(): sums_by_component(x, density))
+        likelihood, share = sums[-1, 0], sums[:-1, 0]
+        means = sums[:-1, 1:d + 1] / share[:, None]
+        products = sums[:-1, d + 1:].reshape(-1, d, d) / share[:, None, None]
+        model = Mixture((share / share.sum()).tolist(), means.tolist(), (products - means[:, :, None] * means[:, None, :]).tolist())
+    packed.unpersist()
     return scaling, model
 
 
-def memberships(df: DataFrame, scaling: Scaling, model: GaussianMixtureModel) -> DataFrame:
+def memberships(df: DataFrame, scaling: Scaling, model: Mixture) -> DataFrame:
     """Rows plus ``memberships`` (k probabilities), ``cluster`` (their argmax, ties low) and ``max_membership``."""
-    scored = model.setFeaturesCol(FEATURES).setProbabilityCol("__prob").setPredictionCol("__pred").transform(
-        with_features(df, scaling)
-    )
-    probs = vector_to_array(F.col("__prob"))
-    return (
-        scored.withColumn("memberships", probs)
-        .withColumn("cluster", argmax(F.col("memberships")))
-        .withColumn("max_membership", F.array_max("memberships"))
-        .drop("__prob", "__pred", FEATURES)
-    )
+    density = model.density()
+
+    @F.pandas_udf("array<double>")
+    def shares(*inputs: pd.Series) -> pd.Series:
+        p = density(np.column_stack(inputs))
+        return pd.Series(list(p / p.sum(axis=1, keepdims=True)))
+
+    scored = df.withColumn("memberships", shares(*scaling.scaled()))
+    return scored.withColumn("cluster", argmax(F.col("memberships"))).withColumn("max_membership", F.array_max("memberships"))
 
 
-def save_clusterer(spark: SparkSession, scaling: Scaling, model, path: str) -> str:
-    model.save(f"{path}/ml")
-    spark.createDataFrame([(scaling.to_json(),)], "value string").write.text(f"{path}/scaling")
+def save_clusterer(spark: SparkSession, scaling: Scaling, model: KMeansClusters | Mixture, path: str) -> str:
+    for name, text in (("model", json.dumps(model.__dict__)), ("scaling", scaling.to_json())):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{path}/{name}")
     return path
 
 
-def load_kmeans(spark: SparkSession, path: str) -> tuple[Scaling, KMeansModel]:
-    scaling = Scaling.from_json(spark.read.text(f"{path}/scaling", wholetext=True).first()[0])
-    return scaling, KMeansModel.load(f"{path}/ml")
+def load_kmeans(spark: SparkSession, path: str) -> tuple[Scaling, KMeansClusters]:
+    model, scaling = (spark.read.text(f"{path}/{name}", wholetext=True).first()[0] for name in ("model", "scaling"))
+    return Scaling.from_json(scaling), KMeansClusters(**json.loads(model))
 
 
 @dataclass
@@ -188,7 +288,7 @@ class Centres:
         return df.withColumn(out, (F.array_position(d, F.array_min(d)) - 1).cast("int"))
 
 
-def centres_of(scaling: Scaling, model: KMeansModel, df: DataFrame) -> Centres:
+def centres_of(scaling: Scaling, model: KMeansClusters, df: DataFrame) -> Centres:
     counts = {r[0]: r[1] for r in assign_clusters(df, scaling, model).groupBy("cluster").count().collect()}
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     return Centres(scaling, centres, [int(counts.get(i, 0)) for i in range(len(centres))])

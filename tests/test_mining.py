@@ -128,3 +128,36 @@ def test_every_request_gets_a_cluster(spark, odd):
     out = score_and_update_clusterer(spark, odd)
     assert out.count() == requests.count() and out.select("request_id").exceptAll(requests.select("request_id")).isEmpty()
     assert out.select("cluster").distinct().count() == 5
+
+
+def test_points_are_summed_block_by_block(spark):
+    r = np.random.default_rng(5)
+    x = r.uniform(size=(300, 2))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in x] + [(None, float("nan"))], "a double, b double").repartition(3)
+    packed = mining.packed_points(df, mining.Scaling(["a", "b"], [0.0, 0.0], [1.0, 1.0], [0.5, 0.25]))
+    x = np.vstack([x, [0.5, 0.25]])  # the means stand for what is missing
+    assert packed.count() < 10
+
+    centres = np.array([[0.2, 0.2], [0.8, 0.8], [0.2, 0.2]])
+    got = mining.sum_over_points(packed, 2, lambda p: mining.sums_by_centre(p, centres))
+    near = ((x - 0.2) ** 2).sum(axis=1) <= ((x - 0.8) ** 2).sum(axis=1)
+    want = [[near.sum(), *x[near].sum(axis=0)], [(~near).sum(), *x[~near].sum(axis=0)], [0, 0, 0]]
+    assert got == pytest.approx(np.array(want))
+
+
+def test_densities_of_a_mixture():
+    # the second component is flat: its second direction doesn't count
+    model = mining.Mixture([0.25, 0.75], [[0.0, 1.0], [2.0, 0.0]], [[[2.0, 1.0], [1.0, 2.0]], [[4.0, 0.0], [0.0, 0.0]]])
+    x = np.array([[0.0, 1.0], [1.0, 0.0], [2.0, 0.0]])
+    off = x - [0.0, 1.0]
+    first = 0.25 * np.exp(-0.5 * np.einsum("ni,ij,nj->n", off, np.linalg.inv([[2, 1], [1, 2]]), off)) / (2 * np.pi * 3**0.5)
+    second = 0.75 * np.exp(-((x[:, 0] - 2) ** 2) / 8) / (2 * np.pi * 2)
+    assert model.density()(x) == pytest.approx(np.stack([first, second], axis=1))
+
+
+def test_a_saved_clusterer_assigns_the_same_clusters(spark, scratch_dir):
+    df = spark.createDataFrame([(i, float(i % 3) + 0.01 * i) for i in range(30)], "id long, x double")
+    scaling, model = mining.fit_kmeans(df, ["x"], 3, 1)
+    mining.save_clusterer(spark, scaling, model, f"{scratch_dir}/clusterer")
+    again = mining.assign_clusters(df, *mining.load_kmeans(spark, f"{scratch_dir}/clusterer")).orderBy("id").collect()
+    assert again == mining.assign_clusters(df, scaling, model).orderBy("id").collect()
