@@ -30,6 +30,8 @@ FEATURES = "__features"
 AT_REST = 1e-9
 # Added to every density, so that points far from all components have memberships too.
 EPSILON = 2.0**-52
+# Points whose intermediate results stay in a processor's cache.
+POINTS_AT_ONCE = 2000
 
 
 def association_rules(
@@ -141,7 +143,9 @@ def sum_over_points(packed: DataFrame, width: int, sums: Callable[[np.ndarray],
         total = 0.0
         for batch in batches:
             for block in batch.column(0).to_pylist():
-                total = total + sums(np.frombuffer(block).reshape(width, -1).T)
+                x = np.frombuffer(block).reshape(width, -1).T
+                for i in range(0, len(x), POINTS_AT_ONCE):
+                    total = total + sums(x[i:i + POINTS_AT_ONCE])
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([list(total.shape)], pa.list_(pa.int64()))], names=["total", "shape"])
 
@@ -207,18 +211,23 @@ class Mixture:
             turn[:, i * d:(i + 1) * d][:, wide] = axes[:, wide] / np.sqrt(size[wide])
             heights[i] = self.weights[i] * np.exp(-0.5 * (d * np.log(2 * np.pi) + np.log(size[wide]).sum()))
         shift = np.concatenate([np.array(m) @ turn[:, i * d:(i + 1) * d] for i, m in enumerate(self.means)])
-        add = np.repeat(np.eye(k), d, axis=0)
-        return lambda x: EPSILON + heights * np.exp(-0.5 * ((x @ turn - shift) ** 2 @ add))
+
+        def density(x: np.ndarray) -> np.ndarray:
+            # Points run along the last axis, where arrays are long.
+            z = turn.T @ x.T - shift[:, None]
+            return (EPSILON + heights[:, None] * np.exp(-0.5 * (z * z).reshape(k, d, -1).sum(axis=1))).T
+
+        return density
 
 
 def sums_by_component(x: np.ndarray, density: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Per component, its share of the points, of their sums and of their products; and in a last row the log-likelihood."""
-    p = density(x)
-    total = p.sum(axis=1)
-    terms = np.concatenate([np.ones((len(x), 1)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)], axis=1)
-    last = np.zeros((1, terms.shape[1]))
+    p, columns = density(x).T, x.T
+    total = p.sum(axis=0)
+    terms = np.concatenate([np.ones((1, len(x))), columns, *(c * columns for c in columns)])
+    last = np.zeros((1, len(terms)))
     last[0, 0] = np.log(total).sum()
-    return np.concatenate([(p / total[:, None]).T @ terms, last])
+    return np.concatenate([p / total @ terms.T, last])
 
 
 def fit_mixture(df: DataFrame, columns: Sequence[str], k: int, seed: int = 1) -> tuple[Scaling, Mixture]:

@@ -152,7 +152,12 @@ def test_densities_of_a_mixture():
     off = x - [0.0, 1.0]
     first = 0.25 * np.exp(-0.5 * np.einsum("ni,ij,nj->n", off, np.linalg.inv([[2, 1], [1, 2]]), off)) / (2 * np.pi * 3**0.5)
     second = 0.75 * np.exp(-((x[:, 0] - 2) ** 2) / 8) / (2 * np.pi * 2)
-    assert model.density()(x) == pytest.approx(np.stack([first, second], axis=1))
+    p = np.stack([first, second], axis=1)
+    assert model.density()(x) == pytest.approx(p)
+    terms = np.array([[1, a, b, a * a, a * b, b * a, b * b] for a, b in x])
+    sums = mining.sums_by_component(x, model.density())
+    assert sums[:2] == pytest.approx((p / p.sum(axis=1, keepdims=True)).T @ terms)
+    assert sums[2, 0] == pytest.approx(np.log(p.sum(axis=1)).sum())
 
 
 def test_a_saved_clusterer_assigns_the_same_clusters(spark, scratch_dir):
