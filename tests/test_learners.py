@@ -210,4 +210,4 @@ def test_more_shards_than_tasks(spark, monkeypatch):
         monkeypatch.setattr(cl, "SHARDS_TOGETHER", together)
         taken.append(lrn.fit(df, _header(NUMERIC)).extra["state"]["params"])
     for one, other in zip(*taken):
-        assert np.allclose(one, other)
+        assert one == other
