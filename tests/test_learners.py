@@ -178,6 +178,21 @@ def test_histograms_of_boosted_trees(classify):
                 assert got[c, j, b] == pytest.approx([g[rows, c].sum(), h[rows, c].sum()])
 
 
+def test_features_counted_together_have_their_own_sums():
+    from augury.operators import custom_learners as cl
+
+    r, widths = np.random.default_rng(4), [32, 5, 1, 32, 2, 40]
+    binned = np.stack([r.integers(0, w, 200) for w in widths], axis=1)
+    g, h = r.normal(size=(200, 1)), r.uniform(size=(200, 1))
+    groups = cl._share_cells(widths)
+    assert sorted(j for own in groups for j in own) == list(range(6)) and len(groups) < 6
+    got = cl._by_feature(cl._cell_sums([cl.new_tree(1)], [{0}], binned, g, h, widths), widths, 40)
+    for j in range(6):
+        for b in range(40):
+            rows = binned[:, j] == b
+            assert got[0, j, b] == pytest.approx([g[rows].sum(), h[rows].sum()])
+
+
 @pytest.mark.parametrize("loss", ["squared", "log", "hinge", "margin"])
 def test_shards_side_by_side_learn_as_if_alone(loss):
     from augury.operators import custom_learners as cl
