@@ -95,6 +95,27 @@ def test_boosted_trees_take_a_numeric_label(spark):
     assert regression_metrics(model.predict(df)).first().correlation > 0.95
 
 
+def test_boosted_trees_equal_those_of_pyspark_in_fewer_jobs(spark):
+    from pyspark.ml.classification import GBTClassifier, OneVsRest
+    from pyspark.ml.feature import VectorAssembler
+
+    df = _planted(spark).withColumn(Y, F.col("xor") + F.when(F.col("x1") > 0.6, 1.0).otherwise(0.0))
+    header = Header(_header(NOMINAL).features, Attribute(Y, NOMINAL, "int", ["0", "1", "2"]))
+    spark.sparkContext.setJobGroup("boosted", "boosted trees")
+    model = learner("gradient_boosted_trees", trees=5).fit(df, header)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted"))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert jobs <= 5 * 3 + 10  # a job for each level of a round, whatever the number of classes
+
+    staged = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(df)
+    trees = GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.1, seed=1)
+    theirs = OneVsRest(classifier=trees, labelCol=Y).fit(staged).transform(staged)
+    raw = np.array([r.rawPrediction.toArray() for r in theirs.orderBy("id").select("rawPrediction").collect()])
+    expected = np.exp(raw) / np.exp(raw).sum(axis=1, keepdims=True)
+    got = np.array([r[P] for r in model.predict(df).orderBy("id").select(P).collect()])
+    assert got == pytest.approx(expected, abs=1e-9)
+
+
 def test_tree_priors_shift_predictions(spark):
     df = _planted(spark).withColumn(Y, F.col("lin").cast("double"))
     plain = train(df, _header(NOMINAL), learner("decision_tree_classifier", max_depth=1))
