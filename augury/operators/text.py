@@ -15,6 +15,17 @@ def with_tokens(df: DataFrame, text_col: str, out: str = "__tokens") -> DataFram
     return df.withColumn(out, tokens(F.col(text_col)))
 
 
+def with_words(df: DataFrame, text_col: str, out: str = "__words") -> DataFrame:
+    """The tokens of a text as one string, parted by blanks; kept rows take a third of the room that arrays need."""
+    return df.withColumn(out, F.array_join(tokens(F.col(text_col)), " "))
+
+
+def split_words(df: DataFrame, words_col: str = "__words", out: str = "__tokens") -> DataFrame:
+    """Back from :func:`with_words` to arrays of tokens."""
+    words = F.when(F.col(words_col) == "", F.array().cast("array<string>")).otherwise(F.split(words_col, " "))
+    return df.withColumn(out, words).drop(words_col)
+
+
 def top_terms(df: DataFrame, tokens_col: str, vocab_size: int) -> DataFrame:
     """(term, doc_freq, term_index): the ``vocab_size`` terms in the most documents, ties by term.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from augury.operators.metrics import P, Y, classification_metrics, curve_areas, per_class_from_confusion
 from augury.operators.sampling import assign_folds, percentage_split
-from augury.operators.text import fit_vocabulary, fold_multinomial_scores, term_counts_model, term_rows, with_tokens
+from augury.operators.text import fit_vocabulary, fold_multinomial_scores, term_counts_model, split_words, term_rows, with_tokens, with_words
 from augury.sources.tables import read_table
 
 SPLIT_MODE = "percentage_split 66% seed 1"
@@ -35,7 +35,7 @@ def language_holdout_scores(
     """
     docs, domain = _language_rows(spark, data_dir)
     split = percentage_split(docs, ["doc_id"], percent, seed, unique=True)
-    split = with_tokens(split, "text").drop("text").persist()
+    split = split_words(with_words(split, "text").drop("text").persist())
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     vocab = fit_vocabulary(train, "__tokens", vocab_size)
