@@ -144,7 +144,7 @@ def fold_multinomial_scores(
     per_fold = tf.groupBy(fold_col, "term").agg(
         F.count(F.lit(1)).alias("df_f"),
         *[F.sum(F.when(F.col(label_col) == c, F.col("tf")).otherwise(0)).alias(f"t{c}_f") for c in range(k)],
-    )
+    ).persist()  # read several times below, each of which would count all texts anew
     totals = per_fold.groupBy("term").agg(
         F.sum("df_f").alias("df_all"), *[F.sum(f"t{c}_f").alias(f"t{c}_all") for c in range(k)]
     )
