@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from augury.operators.sampling import assign_folds
-from augury.operators.text import fit_vocabulary, fold_multinomial_scores, term_counts_model, with_tokens
+from augury.operators.text import fit_vocabulary, fold_multinomial_scores, split_words, term_counts_model, with_tokens, with_words
 from augury.sources.tables import read_table
 
 
@@ -30,3 +30,10 @@ def test_one_pass_equals_fit_per_fold(spark, small):
     assert got.keys() == want.keys()
     for key in want:
         assert got[key] == pytest.approx(want[key], rel=1e-9, abs=1e-12)
+
+
+def test_words_kept_as_one_string_come_back_as_the_same_tokens(spark):
+    texts = [("Ein Haus, zwei",), ("",), ("--",), (None,), ("x",)]
+    rows = with_tokens(spark.createDataFrame(texts, "text string"), "text")
+    back = split_words(with_words(rows, "text"), out="again").collect()
+    assert [r["again"] for r in back] == [r["__tokens"] for r in back] == [["ein", "haus", "zwei"], [], [], None, ["x"]]
